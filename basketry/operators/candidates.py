@@ -21,7 +21,7 @@ from basketry.operators.levelwise import (
     Limits, candidates_from, compress, compressed, count_itemsets, group_sizes, item_counts,
 )
 from basketry.operators.ranking import global_position
-from basketry.session import materialize, release, small_side
+from basketry.session import cut_lineage, materialize, release, small_side
 
 
 def basket_count(baskets: DataFrame, items: str = "items") -> int:
@@ -111,7 +111,7 @@ def count_support(baskets: DataFrame, candidates: DataFrame, *, min_support: flo
             return _empty_itemsets(baskets, items)
         limits = Limits(minc)
     else:
-        weighted = materialize(compress(baskets, g, items))
+        weighted = cut_lineage(compress(baskets, g, items))[0]
         if min_support is not None:
             limits = Limits(table=_bounds_from_sizes(group_sizes(weighted, g), g, [min_support]))
         else:
@@ -230,7 +230,7 @@ def sample_negative_border(baskets: DataFrame, *, p: float, n_p: int, seed: int,
     t = sample_threshold(n, min_support, relax, p)
     g = ["sample_id"]
     sampled = materialize(sample_baskets(baskets.select(key, items), p=p, n_p=n_p, seed=seed, key=key))
-    weighted = materialize(compress(sampled, g, items))
+    weighted = cut_lineage(compress(sampled, g, items))[0]
     frequent = materialize(count_itemsets(None, Limits(t), group_cols=g, weighted=weighted))
     singles = (item_counts(weighted, g).where(F.col("freq") < t)
                .select(*g, F.array("item").alias("itemset"), F.col("freq").alias("sample_freq")))
@@ -244,7 +244,7 @@ def sample_negative_border(baskets: DataFrame, *, p: float, n_p: int, seed: int,
     if border is None:
         release(weighted)
         return singles
-    border = materialize(border)
+    border = cut_lineage(border)[0]
     counted = count_itemsets(None, Limits(1), group_cols=g, allowed=border, prune=False,
                              weighted=weighted)
     multi = (border.join(counted, g + ["itemset"], "left")

@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.itemsets import drop_one_subsets, item_set
@@ -80,8 +80,13 @@ def compress(baskets: DataFrame, group_cols: Sequence[str] = (), items: str = "i
 
 
 def compressed(baskets: DataFrame, items: str = "items") -> tuple[DataFrame, int]:
-    """Materialized :func:`compress` of all baskets, with their number ``N``."""
-    weighted = materialize(compress(baskets, (), items))
+    """Stored :func:`compress` of all baskets, with their number ``N``.
+
+    The compressed baskets are the input of every level, so they are written
+    to the checkpoint folder: later plans start from them, and a lost executor
+    never forces the source scan and its shuffles to run again.
+    """
+    weighted, _ = cut_lineage(compress(baskets, (), items))
     return weighted, basket_total(weighted)
 
 
@@ -102,18 +107,44 @@ def item_counts(weighted: DataFrame, group_cols: Sequence[str] = ()) -> DataFram
             .groupBy(*g, "item").agg(F.sum("w").alias("freq")))
 
 
-def prune_to(weighted: DataFrame, kept_items: DataFrame, group_cols: Sequence[str] = (),
+def prune_to(weighted: DataFrame, codes: DataFrame, group_cols: Sequence[str] = (),
              rows: int | None = None) -> DataFrame:
-    """Remove items not in ``kept_items`` and merge baskets that became equal."""
+    """Keep only items listed in ``codes`` ``(group..., item, code)``, replace them by
+    their integer codes, and merge baskets that became equal."""
     g = list(group_cols)
     pruned = (weighted.select(*g, "items", "w", F.explode("items").alias("item"))
-              .join(small_side(kept_items.select(*g, "item"), rows), g + ["item"], "left_semi")
+              .join(small_side(codes.select(*g, "item", "code"), rows), g + ["item"])
               .groupBy(*g, "items", "w")
-              .agg(F.sort_array(F.collect_list("item")).alias("kept")))
+              .agg(F.sort_array(F.collect_list("code")).alias("kept")))
     return (pruned.groupBy(*g, F.col("kept").alias("items"))
             .agg(F.sum("w").alias("w")))
 
 
+def item_codes(singles: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """Integer codes for the items of ``singles`` ``(group..., itemset=[item], ...)``.
+
+    Codes follow the item order, so sorted code arrays decode to sorted item
+    arrays. There are at most (item occurrences / min_count) frequent items, so
+    the numbering window is bounded.
+    """
+    g = list(group_cols)
+    items = singles.select(F.element_at("itemset", 1).alias("item")).distinct()
+    numbered = items.select("item", (F.row_number().over(Window.orderBy("item")) - 1).alias("code"))
+    return singles.select(*g, F.element_at("itemset", 1).alias("item")).join(numbered, "item")
+
+
+def decode(coded: DataFrame, codes: DataFrame, group_cols: Sequence[str], n_codes: int) -> DataFrame:
+    """Map code arrays back to item arrays (order is kept, since codes follow items)."""
+    g = list(group_cols)
+    table = codes.select(F.col("code").alias("_c"), F.col("item").alias("_item")).distinct()
+    exploded = coded.select(*g, F.col("itemset").alias("_code"), "freq",
+                            F.posexplode("itemset").alias("_pos", "_c"))
+    return (exploded.join(small_side(table, n_codes), "_c")
+            .groupBy(*g, "_code", "freq")
+            .agg(F.sort_array(F.collect_list(F.struct("_pos", "_item"))).alias("_s"))
+            .select(*g, F.transform("_s", lambda x: x["_item"]).alias("itemset"), "freq"))
+
+
 def _first_level(weighted: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     """Projected rows ``(group..., itemset=[x], tail, w)`` for every item ``x``."""
     g = list(group_cols)
@@ -203,7 +234,17 @@ def count_itemsets(baskets: DataFrame | None, limits: Limits, *, group_cols: Seq
     check_max_len(max_len)
     g = list(group_cols)
     if weighted is None:
-        weighted = materialize(compress(baskets, g, items))
+        weighted, _ = cut_lineage(compress(baskets, g, items))
+    temps: list[DataFrame] = []
+    result = _count(weighted, limits, g, max_len, allowed, prune, temps)
+    # Later plans start from the stored result, and the intermediate blocks can go.
+    result, _ = cut_lineage(result)
+    release(*temps)
+    return result
+
+
+def _count(weighted: DataFrame, limits: Limits, g: list[str], max_len: int | None,
+           allowed: DataFrame | None, prune: bool, temps: list[DataFrame]) -> DataFrame:
 
     prefixes = None
     if allowed is not None:
@@ -213,23 +254,32 @@ def count_itemsets(baskets: DataFrame | None, limits: Limits, *, group_cols: Seq
             .select(*g, F.slice("itemset", 1, F.col("k")).alias("itemset"), "k",
                     (F.col("k") == F.size("itemset")).alias("full"))
             .groupBy(*g, "itemset", "k").agg(F.max("full").alias("full")))
+        temps.append(prefixes)
         if n_prefixes == 0:
             return _finish([], prefixes, g, weighted)
         longest = prefixes.agg(F.max("k")).first()[0]
         max_len = longest if max_len is None else min(max_len, longest)
 
+    prefixes_items = prefixes
     singles = limits.keep(item_counts(weighted, g), g, singles=True)
     if prefixes is not None:
         ones = prefixes.where("k = 1").select(*g, F.element_at("itemset", 1).alias("item"))
         singles = singles.join(small_side(ones), g + ["item"], "left_semi")
     level, n_level = stored(singles.select(*g, F.array("item").alias("itemset"), "freq"))
+    temps.append(level)
     levels = [level]
     if max_len == 1 or n_level == 0:
         return _finish(levels, prefixes, g, weighted)
 
-    firsts = level.select(*g, F.element_at("itemset", 1).alias("item"))
+    codes, n_codes = stored(item_codes(level, g))
+    temps.append(codes)
+    if prefixes is not None:
+        prefixes, _ = stored(_encode_prefixes(prefixes, codes, g, n_codes))
+        temps.append(prefixes)
     projected, n_projected, budget, longest_tail = _store_projection(
-        _first_level(prune_to(weighted, firsts, g, rows=n_level), g))
+        _first_level(prune_to(weighted, codes, g, rows=n_codes), g))
+    singles_level = level
+    levels = []
     k = 1
     while n_projected > 0 and (max_len is None or k < max_len):
         if budget <= ENUMERATE_MAX_ROWS and longest_tail <= ENUMERATE_MAX_TAIL:
@@ -238,6 +288,7 @@ def count_itemsets(baskets: DataFrame | None, limits: Limits, *, group_cols: Seq
                 rest = rest.join(small_side(prefixes.select(*g, "itemset")), g + ["itemset"], "left_semi")
             counts = rest.groupBy(*g, "itemset").agg(F.sum("w").alias("freq"))
             level, n_level = stored(limits.keep(counts, g))
+            temps.append(level)
             if n_level:
                 levels.append(level)
             break
@@ -264,12 +315,30 @@ def count_itemsets(baskets: DataFrame | None, limits: Limits, *, group_cols: Seq
         release(projected)
         projected, n_projected, budget, longest_tail = nxt
     release(projected)
-    return _finish(levels, prefixes, g, weighted)
+    coded = _finish(levels, prefixes, g, weighted, item_type=None)
+    if levels:
+        decoded = decode(coded, codes, g, n_codes)
+    else:
+        decoded = None
+    first = _finish([singles_level], prefixes_items, g, weighted)
+    return first if decoded is None else first.unionByName(decoded)
+
+
+def _encode_prefixes(prefixes: DataFrame, codes: DataFrame, g: list[str], n_codes: int) -> DataFrame:
+    """Prefixes ``(group..., itemset, k, full)`` with items replaced by codes; a
+    prefix holding an item without a code cannot be counted and is dropped."""
+    exploded = prefixes.select(*g, "itemset", "k", "full", F.posexplode("itemset").alias("_pos", "item"))
+    coded = (exploded.join(small_side(codes.select(*g, "item", "code"), n_codes), g + ["item"])
+             .groupBy(*g, "itemset", "k", "full")
+             .agg(F.sort_array(F.collect_list("code")).alias("_codes")))
+    return coded.where(F.size("_codes") == F.col("k")).select(*g, F.col("_codes").alias("itemset"), "k", "full")
 
 
 def _finish(levels: list[DataFrame], prefixes: DataFrame | None, g: list[str],
-            weighted: DataFrame) -> DataFrame:
+            weighted: DataFrame, item_type: str | None = "items") -> DataFrame:
     if not levels:
+        if item_type is None:
+            return None
         out = weighted.select(*g, F.col("items").alias("itemset"), F.col("w").alias("freq")).where(F.lit(False))
     else:
         out = levels[0]

@@ -20,7 +20,7 @@ from basketry.operators.candidates import (
     partition_candidates, sample_candidates, sample_threshold,
 )
 from basketry.operators.levelwise import Limits, compress, compressed, count_itemsets, group_sizes
-from basketry.session import materialize, small_side
+from basketry.session import cut_lineage, materialize, small_side
 
 METHODS = ("levelwise", "mllib")
 
@@ -136,7 +136,7 @@ def grouped_itemsets(baskets: DataFrame, group_cols: Sequence[str], *, min_suppo
     mined by the same distributed jobs.
     """
     g = list(group_cols)
-    weighted = materialize(compress(baskets, g, items))
+    weighted = cut_lineage(compress(baskets, g, items))[0]
     bounds = materialize(_bounds_from_sizes(group_sizes(weighted, g), g, [min_support],
                                             max_support=max_support, min_baskets=min_baskets))
     limits = Limits(table=bounds.select(*g, "min_count", "upper"))
