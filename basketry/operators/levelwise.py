@@ -263,8 +263,8 @@ def _count(weighted: DataFrame, limits: Limits, g: list[str], max_len: int | Non
     prefixes_items = prefixes
     singles = limits.keep(item_counts(weighted, g), g, singles=True)
     if prefixes is not None:
-        ones = prefixes.where("k = 1").select(*g, F.element_at("itemset", 1).alias("item"))
-        singles = singles.join(small_side(ones), g + ["item"], "left_semi")
+        used = prefixes.where("full").select(*g, F.explode("itemset").alias("item")).distinct()
+        singles = singles.join(small_side(used), g + ["item"], "left_semi")
     level, n_level = stored(singles.select(*g, F.array("item").alias("itemset"), "freq"))
     temps.append(level)
     levels = [level]
