@@ -80,13 +80,11 @@ def compress(baskets: DataFrame, group_cols: Sequence[str] = (), items: str = "i
 
 
 def compressed(baskets: DataFrame, items: str = "items") -> tuple[DataFrame, int]:
-    """Stored :func:`compress` of all baskets, with their number ``N``.
+    """Persisted :func:`compress` of all baskets, with their number ``N``.
 
-    The compressed baskets are the input of every level, so they are written
-    to the checkpoint folder: later plans start from them, and a lost executor
-    never forces the source scan and its shuffles to run again.
+    One job fills the stored blocks and sums the weights.
     """
-    weighted, _ = cut_lineage(compress(baskets, (), items))
+    weighted = compress(baskets, (), items).persist()
     return weighted, basket_total(weighted)
 
 
@@ -164,20 +162,44 @@ def _extend(projected: DataFrame, group_cols: Sequence[str]) -> DataFrame:
                     "w"))
 
 
-# The rest of the search is counted in one job once the projected baskets
-# would emit at most this many (prefix + subset of tail) rows in total, and no
-# tail is longer than ENUMERATE_MAX_TAIL items (2^20 rows from one row).
+# A round of the search emits at most this many rows (prefix + items of its
+# tail) in one job. Once a full enumeration of the remaining tails fits, the
+# rest is counted in a single job; no tail longer than ENUMERATE_MAX_TAIL is
+# enumerated in full (2^20 rows from one row). MAX_DEPTH bounds how many items
+# one round may add.
 ENUMERATE_MAX_ROWS = 20_000_000
 ENUMERATE_MAX_TAIL = 20
-
-
-def _store_projection(df: DataFrame) -> tuple[DataFrame, int, float, int]:
-    """Persist projected rows; return them with their count, the number of
-    rows a full enumeration of their tails would emit, and the longest tail."""
-    df = df.persist()
-    row = df.agg(F.count(F.lit(1)), F.sum(F.pow(F.lit(2.0), F.size("tail"))),
-                 F.max(F.size("tail"))).first()
-    return df, int(row[0]), float(row[1] or 0.0), int(row[2] or 0)
+MAX_DEPTH = 4
+
+
+class Projection:
+    """Persisted projected rows with the sizes that decide the next round."""
+
+    def __init__(self, df: DataFrame):
+        self.df = df.persist()
+        t = F.size("tail").cast("double")
+        # Rows a round adding up to d items would emit: sum over rows of C(t, 1..d).
+        terms = [t, t * (t - 1) / 2, t * (t - 1) * (t - 2) / 6, t * (t - 1) * (t - 2) * (t - 3) / 24]
+        row = self.df.agg(F.count(F.lit(1)), F.sum(F.pow(F.lit(2.0), F.size("tail"))),
+                          F.max(F.size("tail")), *[F.sum(x) for x in terms]).first()
+        self.rows = int(row[0])
+        self.full = float(row[1] or 0.0)
+        self.longest = int(row[2] or 0)
+        cum, self.by_depth = 0.0, []
+        for v in row[3:]:
+            cum += float(v or 0.0)
+            self.by_depth.append(cum)
+
+    def depth(self, remaining: int | None) -> int:
+        """Items one round may add: the most that stay within the row budget."""
+        cap = MAX_DEPTH if remaining is None else max(1, min(MAX_DEPTH, remaining))
+        d = 1
+        while d < cap and self.by_depth[d] <= ENUMERATE_MAX_ROWS:
+            d += 1
+        return d
+
+    def fits_fully(self) -> bool:
+        return self.full <= ENUMERATE_MAX_ROWS and self.longest <= ENUMERATE_MAX_TAIL
 
 
 def _enumerate_rest(projected: DataFrame, group_cols: Sequence[str], max_len: int | None) -> DataFrame:
@@ -203,6 +225,7 @@ def candidates_from(frequent: DataFrame, k: int, group_cols: Sequence[str] = ())
     candidate is kept only when all of its ``k - 1``-subsets are frequent.
     """
     g = list(group_cols)
+    frequent = frequent.where(F.size("itemset") == k - 1)
     side = frequent.select(*g, F.slice("itemset", 1, k - 2).alias("prefix"),
                            F.element_at("itemset", -1).alias("last"))
     a = side.alias("a")
@@ -228,16 +251,20 @@ def count_itemsets(baskets: DataFrame | None, limits: Limits, *, group_cols: Seq
     ``allowed`` restricts the search to the given itemsets ``(group...,
     itemset)``: only their prefixes are grown and only they are returned (this
     is the exact support count of a candidate list). ``prune`` applies the
-    Apriori subset check before counting levels of three or more items.
-    ``weighted`` may pass baskets already compressed by :func:`compress`.
+    Apriori subset check before counting a level of three or more items when
+    that level is counted on its own. ``weighted`` may pass baskets already
+    compressed by :func:`compress`.
+
+    The result is written to the checkpoint folder before it is returned, so
+    later plans start from it and the intermediate blocks can be dropped.
     """
     check_max_len(max_len)
     g = list(group_cols)
-    if weighted is None:
-        weighted, _ = cut_lineage(compress(baskets, g, items))
     temps: list[DataFrame] = []
+    if weighted is None:
+        weighted = materialize(compress(baskets, g, items))
+        temps.append(weighted)
     result = _count(weighted, limits, g, max_len, allowed, prune, temps)
-    # Later plans start from the stored result, and the intermediate blocks can go.
     result, _ = cut_lineage(result)
     release(*temps)
     return result
@@ -245,7 +272,6 @@ def count_itemsets(baskets: DataFrame | None, limits: Limits, *, group_cols: Seq
 
 def _count(weighted: DataFrame, limits: Limits, g: list[str], max_len: int | None,
            allowed: DataFrame | None, prune: bool, temps: list[DataFrame]) -> DataFrame:
-
     prefixes = None
     if allowed is not None:
         cand = allowed.select(*g, item_set("itemset").alias("itemset")).where(F.size("itemset") > 0)
@@ -265,63 +291,61 @@ def _count(weighted: DataFrame, limits: Limits, g: list[str], max_len: int | Non
     if prefixes is not None:
         used = prefixes.where("full").select(*g, F.explode("itemset").alias("item")).distinct()
         singles = singles.join(small_side(used), g + ["item"], "left_semi")
-    level, n_level = stored(singles.select(*g, F.array("item").alias("itemset"), "freq"))
-    temps.append(level)
-    levels = [level]
+    singles_level, n_level = stored(singles.select(*g, F.array("item").alias("itemset"), "freq"))
+    temps.append(singles_level)
+    first = _finish([singles_level], prefixes_items, g, weighted)
     if max_len == 1 or n_level == 0:
-        return _finish(levels, prefixes, g, weighted)
+        return first
 
-    codes, n_codes = stored(item_codes(level, g))
-    temps.append(codes)
+    n_singles = n_level
+    codes = item_codes(singles_level, g)
     if prefixes is not None:
-        prefixes, _ = stored(_encode_prefixes(prefixes, codes, g, n_codes))
+        prefixes, _ = stored(_encode_prefixes(prefixes, codes, g, n_level))
         temps.append(prefixes)
-    projected, n_projected, budget, longest_tail = _store_projection(
-        _first_level(prune_to(weighted, codes, g, rows=n_codes), g))
-    singles_level = level
-    levels = []
-    k = 1
-    while n_projected > 0 and (max_len is None or k < max_len):
-        if budget <= ENUMERATE_MAX_ROWS and longest_tail <= ENUMERATE_MAX_TAIL:
-            rest = _enumerate_rest(projected, g, max_len)
+    proj = Projection(_first_level(prune_to(weighted, codes, g, rows=n_level), g))
+    levels: list[DataFrame] = []
+    level, k = singles_level, 1
+    while proj.rows > 0 and (max_len is None or k < max_len):
+        remaining = None if max_len is None else max_len - k
+        if proj.fits_fully():
+            rest = _enumerate_rest(proj.df, g, max_len)
             if prefixes is not None:
                 rest = rest.join(small_side(prefixes.select(*g, "itemset")), g + ["itemset"], "left_semi")
-            counts = rest.groupBy(*g, "itemset").agg(F.sum("w").alias("freq"))
-            level, n_level = stored(limits.keep(counts, g))
-            temps.append(level)
-            if n_level:
-                levels.append(level)
+            levels.append(limits.keep(rest.groupBy(*g, "itemset").agg(F.sum("w").alias("freq")), g))
             break
-        k += 1
-        grown = _extend(projected, g)
-        if prefixes is not None:
-            allowed_k = prefixes.where(F.col("k") == k).select(*g, "itemset")
-            grown = grown.join(small_side(allowed_k), g + ["itemset"], "left_semi")
-        elif prune and k >= 3:
-            # |C_k| <= |L_{k-1}|^2 / 2 bounds the broadcast without counting it.
-            cands = candidates_from(level, k, g)
-            side = F.broadcast(cands) if n_level * n_level // 2 <= BROADCAST_MAX_ROWS else cands
-            grown = grown.join(side, g + ["itemset"], "left_semi")
-        counts = grown.groupBy(*g, "itemset").agg(F.sum("w").alias("freq"))
+        depth = proj.depth(remaining)
+        grown, step = [], proj.df
+        for j in range(1, depth + 1):
+            step = _extend(step, g)
+            if prefixes is not None:
+                step = step.join(small_side(prefixes.select(*g, "itemset")), g + ["itemset"], "left_semi")
+            elif prune and depth == 1 and k + 1 >= 3:
+                # |C_k| <= |L_{k-1}|^2 / 2 bounds the broadcast without counting it.
+                cands = candidates_from(level, k + 1, g)
+                side = F.broadcast(cands) if n_level * n_level // 2 <= BROADCAST_MAX_ROWS else cands
+                step = step.join(side, g + ["itemset"], "left_semi")
+            grown.append(step)
+        union = grown[0]
+        for more in grown[1:]:
+            union = union.unionByName(more)
+        counts = union.groupBy(*g, "itemset").agg(F.sum("w").alias("freq"))
         level, n_level = cut_lineage(limits.keep(counts, g))
         if n_level == 0:
             break
         levels.append(level)
+        k += depth
         if max_len is not None and k >= max_len:
             break
-        nxt = _store_projection(grown.where(F.size("tail") > 0)
-                                .join(small_side(level.select(*g, "itemset"), n_level),
-                                      g + ["itemset"], "left_semi"))
-        release(projected)
-        projected, n_projected, budget, longest_tail = nxt
-    release(projected)
-    coded = _finish(levels, prefixes, g, weighted, item_type=None)
-    if levels:
-        decoded = decode(coded, codes, g, n_codes)
-    else:
-        decoded = None
-    first = _finish([singles_level], prefixes_items, g, weighted)
-    return first if decoded is None else first.unionByName(decoded)
+        deepest = level.where(F.size("itemset") == k).select(*g, "itemset")
+        nxt = Projection(grown[-1].where(F.size("tail") > 0)
+                         .join(small_side(deepest, n_level), g + ["itemset"], "left_semi"))
+        release(proj.df)
+        proj = nxt
+    release(proj.df)
+    if not levels:
+        return first
+    coded = _finish(levels, prefixes, g, weighted)
+    return first.unionByName(decode(coded, codes, g, n_singles))
 
 
 def _encode_prefixes(prefixes: DataFrame, codes: DataFrame, g: list[str], n_codes: int) -> DataFrame:

@@ -173,3 +173,20 @@ def test_condensed_forms_and_rules(spark):
     assert ((1,), (2,)) in got and ((4,), (1, 2)) in got
     top = condense.top_k_itemsets(baskets(spark, WORKED), k=3)
     assert [tuple(r["itemset"]) for r in top.orderBy("rank").collect()] == [(1, 2), (1, 2, 5), (1, 2, 6)]
+
+
+@pytest.mark.parametrize("budget", [0, 40, 400])
+def test_rounds_of_several_items_match_brute_force(spark, monkeypatch, budget):
+    from basketry.operators import levelwise
+    monkeypatch.setattr(levelwise, "ENUMERATE_MAX_ROWS", budget)
+    import random
+    rng = random.Random(budget)
+    rows = [rng.sample(range(9), rng.randint(1, 8)) for _ in range(40)]
+    df = baskets(spark, rows)
+    want = brute_force(rows, 6)
+    assert as_dict(mining.fp_growth(df, min_count=6)) == want
+    assert as_dict(mining.fp_growth(df, min_count=6, max_len=3)) == {k: v for k, v in want.items() if len(k) <= 3}
+    cands = spark.createDataFrame([(list(k),) for k in want if len(k) >= 2] + [([0, 1, 2, 3, 4, 5],)],
+                                  "itemset array<bigint>")
+    got = as_dict(C.count_support(df, cands, min_count=6))
+    assert got == {k: v for k, v in want.items() if len(k) >= 2}
