@@ -175,8 +175,11 @@ MAX_DEPTH = 4
 class Projection:
     """Persisted projected rows with the sizes that decide the next round."""
 
-    def __init__(self, df: DataFrame):
-        self.df = df.persist()
+    def __init__(self, df: DataFrame, group_cols: Sequence[str]):
+        # Equal (prefix, tail) rows from different baskets are merged, as a
+        # prefix tree would share them; the partial aggregation keeps hot rows cheap.
+        g = list(group_cols)
+        self.df = df.groupBy(*g, "itemset", "tail").agg(F.sum("w").alias("w")).persist()
         t = F.size("tail").cast("double")
         # Rows a round adding up to d items would emit: sum over rows of C(t, 1..d).
         terms = [t, t * (t - 1) / 2, t * (t - 1) * (t - 2) / 6, t * (t - 1) * (t - 2) * (t - 3) / 24]
@@ -302,7 +305,8 @@ def _count(weighted: DataFrame, limits: Limits, g: list[str], max_len: int | Non
     if prefixes is not None:
         prefixes, _ = stored(_encode_prefixes(prefixes, codes, g, n_level))
         temps.append(prefixes)
-    proj = Projection(_first_level(prune_to(weighted, codes, g, rows=n_level), g))
+    proj = Projection(_first_level(prune_to(weighted, codes, g, rows=n_level), g), g)
+    temps.append(proj.df)
     levels: list[DataFrame] = []
     level, k = singles_level, 1
     while proj.rows > 0 and (max_len is None or k < max_len):
@@ -338,10 +342,10 @@ def _count(weighted: DataFrame, limits: Limits, g: list[str], max_len: int | Non
             break
         deepest = level.where(F.size("itemset") == k).select(*g, "itemset")
         nxt = Projection(grown[-1].where(F.size("tail") > 0)
-                         .join(small_side(deepest, n_level), g + ["itemset"], "left_semi"))
+                         .join(small_side(deepest, n_level), g + ["itemset"], "left_semi"), g)
         release(proj.df)
         proj = nxt
-    release(proj.df)
+        temps.append(proj.df)
     if not levels:
         return first
     coded = _finish(levels, prefixes, g, weighted)
