@@ -11,8 +11,10 @@
 from __future__ import annotations
 
 import math
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +22,10 @@ from pyspark.sql import types as T
 from basketry.functions.itemsets import item_set
 from basketry.session import materialize
 
+# Task functions of this module travel with the job, so executors need not
+# have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _misra_gries(batches, counters: int):
     summary = pd.Series(dtype="int64")
