@@ -36,19 +36,21 @@ def _rows(rows):
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
 
 
-@pytest.fixture(scope="module")
-def con(data_dir):
-    folder = os.path.join(data_dir, "sf0.001")
+def _connect(folder):
     c = duckdb.connect()
     for t in TABLES:
         c.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return c
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,plan,sql", CASES, ids=[c[0] for c in CASES])
-def test_plan_matches_reference_sql(spark, data_dir, con, name, plan, sql):
-    got = plan(spark, os.path.join(data_dir, "sf0.001"))
-    want = con.execute(sql).fetchall()
+def test_plan_matches_reference_sql(spark, data_dir, name, plan, sql, folder):
+    tables = os.path.join(data_dir, folder)
+    if not os.path.isdir(tables):
+        pytest.skip(f"no {folder} tables")
+    got = plan(spark, tables)
+    want = _connect(tables).execute(sql).fetchall()
     assert _rows([tuple(r) for r in got.collect()]) == _rows(want)
 
 
