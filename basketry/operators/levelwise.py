@@ -127,7 +127,7 @@ def item_codes(singles: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     """
     g = list(group_cols)
     items = singles.select(F.element_at("itemset", 1).alias("item")).distinct()
-    numbered = items.select("item", (F.row_number().over(Window.orderBy("item")) - 1).alias("code"))
+    numbered = items.select("item", (F.row_number().over(Window.orderBy("item")) - 1).cast("int").alias("code"))
     return singles.select(*g, F.element_at("itemset", 1).alias("item")).join(numbered, "item")
 
 
@@ -167,9 +167,11 @@ def _extend(projected: DataFrame, group_cols: Sequence[str]) -> DataFrame:
 # rest is counted in a single job; no tail longer than ENUMERATE_MAX_TAIL is
 # enumerated in full (2^20 rows from one row). MAX_DEPTH bounds how many items
 # one round may add.
-ENUMERATE_MAX_ROWS = 20_000_000
+ENUMERATE_MAX_ROWS = 10_000_000
 ENUMERATE_MAX_TAIL = 20
 MAX_DEPTH = 4
+# A round adds more than one item only while its emitted rows stay below this.
+ROUND_MAX_ROWS = 3_000_000
 
 
 class Projection:
@@ -197,7 +199,7 @@ class Projection:
         """Items one round may add: the most that stay within the row budget."""
         cap = MAX_DEPTH if remaining is None else max(1, min(MAX_DEPTH, remaining))
         d = 1
-        while d < cap and self.by_depth[d] <= ENUMERATE_MAX_ROWS:
+        while d < cap and self.by_depth[d] <= ROUND_MAX_ROWS:
             d += 1
         return d
 
