@@ -179,6 +179,7 @@ def test_condensed_forms_and_rules(spark):
 def test_rounds_of_several_items_match_brute_force(spark, monkeypatch, budget):
     from basketry.operators import levelwise
     monkeypatch.setattr(levelwise, "ENUMERATE_MAX_ROWS", budget)
+    monkeypatch.setattr(levelwise, "ROUND_MAX_ROWS", budget)
     import random
     rng = random.Random(budget)
     rows = [rng.sample(range(9), rng.randint(1, 8)) for _ in range(40)]
@@ -186,6 +187,7 @@ def test_rounds_of_several_items_match_brute_force(spark, monkeypatch, budget):
     want = brute_force(rows, 6)
     assert as_dict(mining.fp_growth(df, min_count=6)) == want
     assert as_dict(mining.fp_growth(df, min_count=6, max_len=3)) == {k: v for k, v in want.items() if len(k) <= 3}
+    assert as_dict(mining.apriori(df, min_count=6)) == want
     cands = spark.createDataFrame([(list(k),) for k in want if len(k) >= 2] + [([0, 1, 2, 3, 4, 5],)],
                                   "itemset array<bigint>")
     got = as_dict(C.count_support(df, cands, min_count=6))
