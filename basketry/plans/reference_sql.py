@@ -114,3 +114,34 @@ WITH tagged AS (
 SELECT names.kind, coalesce(sum(n), 0)::BIGINT AS lines, count(DISTINCT receipt_id)::BIGINT AS receipts
 FROM names LEFT JOIN kinds USING (kind) GROUP BY names.kind
 """
+
+SAMPLE_BASKETS = (
+    "WITH b AS (" + RECEIPT_BASKETS + "), "
+    "s AS (SELECT unnest(range(3))::INTEGER AS sample_id, basket_id, items FROM b) "
+    "SELECT sample_id, basket_id, items FROM s "
+    "WHERE ('0x' || substr(md5('42:' || sample_id || ':' || basket_id), 1, 8))::BIGINT "
+    "< floor(0.2 * 4294967296)"
+)
+
+WINDOWED_PAIR_COUNTS = (
+    "WITH starts AS (SELECT receipt_id AS basket_id, date_trunc('week', min(ts))::DATE AS week_start "
+    "FROM receipt_lines GROUP BY receipt_id), "
+    f"bi AS (SELECT DISTINCT v.basket_id, s.week_start, v.item FROM ({RECEIPT_ITEMS}) v JOIN starts s USING (basket_id)), "
+    "n AS (SELECT week_start, count(DISTINCT basket_id) AS n FROM bi GROUP BY week_start), "
+    "pairs AS (SELECT a.week_start, [a.item, b.item] AS itemset, count(*)::BIGINT AS freq FROM bi a "
+    "JOIN bi b ON a.basket_id = b.basket_id AND a.item < b.item GROUP BY a.week_start, a.item, b.item) "
+    "SELECT p.week_start, p.itemset, p.freq FROM pairs p JOIN n USING (week_start) "
+    "WHERE p.freq >= greatest(1, ceil(n.n * CAST(0.02 AS DOUBLE)))"
+)
+
+STORE_ITEMSETS = (
+    "WITH stores AS (SELECT receipt_id AS basket_id, min(store_id) AS store_id FROM receipt_lines "
+    "GROUP BY receipt_id), "
+    f"bi AS (SELECT DISTINCT v.basket_id, s.store_id, v.item FROM ({RECEIPT_ITEMS}) v JOIN stores s USING (basket_id)), "
+    "n AS (SELECT store_id, count(DISTINCT basket_id) AS n FROM bi GROUP BY store_id HAVING count(DISTINCT basket_id) >= 20), "
+    "sets AS (SELECT store_id, [item] AS itemset, count(*)::BIGINT AS freq FROM bi GROUP BY store_id, item "
+    "UNION ALL SELECT a.store_id, [a.item, b.item], count(*)::BIGINT FROM bi a "
+    "JOIN bi b ON a.basket_id = b.basket_id AND a.item < b.item GROUP BY a.store_id, a.item, b.item) "
+    "SELECT s.store_id, s.itemset, s.freq, s.freq / n.n AS support FROM sets s JOIN n USING (store_id) "
+    "WHERE s.freq >= greatest(1, ceil(n.n * CAST(0.05 AS DOUBLE)))"
+)

@@ -21,6 +21,9 @@ CASES = [
     ("basket_length_stats", receipts.basket_length_stats, reference_sql.BASKET_LENGTH_STATS),
     ("crash_release_anomalies", crash.crash_release_anomalies, reference_sql.CRASH_RELEASE_ANOMALIES),
     ("receipt_line_quality", receipts.receipt_line_quality, reference_sql.RECEIPT_LINE_QUALITY),
+    ("sample_baskets", receipts.sample_baskets, reference_sql.SAMPLE_BASKETS),
+    ("windowed_pair_counts", receipts.windowed_pair_counts, reference_sql.WINDOWED_PAIR_COUNTS),
+    ("store_itemsets", receipts.store_itemsets, reference_sql.STORE_ITEMSETS),
 ]
 
 
