@@ -45,10 +45,11 @@ def itemize(table: DataFrame, table_name: str, ignored: Sequence[str], *, key: s
             origin: str = "release_year") -> DataFrame:
     """One row per kept, non-empty cell: ``(table_name, release_year, basket_id, item)``.
 
-    Every column except the key and the ignored ones is a value column; values
-    are cast to text unchanged and NULL or empty cells give nothing.
+    Every column except the key, the origin column and the ignored ones is a
+    value column; values are cast to text unchanged and NULL or empty cells
+    give nothing.
     """
-    skip = set(ignored) | {key}
+    skip = set(ignored) | {key, origin}
     value_cols = [c for c in table.columns if c not in skip]
     origin_col = F.col(origin).cast("int") if origin in table.columns else F.lit(None).cast("int")
     if not value_cols:
