@@ -121,9 +121,10 @@ def prune_to(weighted: DataFrame, codes: DataFrame, group_cols: Sequence[str] =
 def item_codes(singles: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     """Integer codes for the items of ``singles`` ``(group..., itemset=[item], ...)``.
 
-    Codes follow the item order, so sorted code arrays decode to sorted item
-    arrays. There are at most (item occurrences / min_count) frequent items, so
-    the numbering window is bounded.
+    Codes follow the item order, so code order and item order agree. (Coding
+    by descending frequency, as FP-Growth orders items, was measured to be
+    much slower on dense chunked data.) There are at most (item occurrences /
+    min_count) frequent items, so the numbering window is bounded.
     """
     g = list(group_cols)
     items = singles.select(F.element_at("itemset", 1).alias("item")).distinct()
@@ -132,15 +133,14 @@ def item_codes(singles: DataFrame, group_cols: Sequence[str]) -> DataFrame:
 
 
 def decode(coded: DataFrame, codes: DataFrame, group_cols: Sequence[str], n_codes: int) -> DataFrame:
-    """Map code arrays back to item arrays (order is kept, since codes follow items)."""
+    """Map code arrays back to item arrays, sorted by item."""
     g = list(group_cols)
     table = codes.select(F.col("code").alias("_c"), F.col("item").alias("_item")).distinct()
-    exploded = coded.select(*g, F.col("itemset").alias("_code"), "freq",
-                            F.posexplode("itemset").alias("_pos", "_c"))
+    exploded = coded.select(*g, F.col("itemset").alias("_code"), "freq", F.explode("itemset").alias("_c"))
     return (exploded.join(small_side(table, n_codes), "_c")
             .groupBy(*g, "_code", "freq")
-            .agg(F.sort_array(F.collect_list(F.struct("_pos", "_item"))).alias("_s"))
-            .select(*g, F.transform("_s", lambda x: x["_item"]).alias("itemset"), "freq"))
+            .agg(F.sort_array(F.collect_list("_item")).alias("itemset"))
+            .select(*g, "itemset", "freq"))
 
 
 def _first_level(weighted: DataFrame, group_cols: Sequence[str]) -> DataFrame:
@@ -277,35 +277,34 @@ def count_itemsets(baskets: DataFrame | None, limits: Limits, *, group_cols: Seq
 
 def _count(weighted: DataFrame, limits: Limits, g: list[str], max_len: int | None,
            allowed: DataFrame | None, prune: bool, temps: list[DataFrame]) -> DataFrame:
-    prefixes = None
+    cands = None
     if allowed is not None:
-        cand = allowed.select(*g, item_set("itemset").alias("itemset")).where(F.size("itemset") > 0)
-        prefixes, n_prefixes = stored(
-            cand.select(*g, "itemset", F.explode(F.sequence(F.lit(1), F.size("itemset"))).alias("k"))
-            .select(*g, F.slice("itemset", 1, F.col("k")).alias("itemset"), "k",
-                    (F.col("k") == F.size("itemset")).alias("full"))
-            .groupBy(*g, "itemset", "k").agg(F.max("full").alias("full")))
-        temps.append(prefixes)
-        if n_prefixes == 0:
-            return _finish([], prefixes, g, weighted)
-        longest = prefixes.agg(F.max("k")).first()[0]
+        cands, n_cands = stored(allowed.select(*g, item_set("itemset").alias("itemset"))
+                                .where(F.size("itemset") > 0).distinct())
+        temps.append(cands)
+        if n_cands == 0:
+            return _finish([], None, g, weighted)
+        longest = cands.agg(F.max(F.size("itemset"))).first()[0]
         max_len = longest if max_len is None else min(max_len, longest)
 
-    prefixes_items = prefixes
     singles = limits.keep(item_counts(weighted, g), g, singles=True)
-    if prefixes is not None:
-        used = prefixes.where("full").select(*g, F.explode("itemset").alias("item")).distinct()
+    if cands is not None:
+        used = cands.select(*g, F.explode("itemset").alias("item")).distinct()
         singles = singles.join(small_side(used), g + ["item"], "left_semi")
     singles_level, n_level = stored(singles.select(*g, F.array("item").alias("itemset"), "freq"))
     temps.append(singles_level)
-    first = _finish([singles_level], prefixes_items, g, weighted)
+    first = singles_level
+    if cands is not None:
+        ones = cands.where(F.size("itemset") == 1)
+        first = singles_level.join(small_side(ones), g + ["itemset"], "left_semi")
     if max_len == 1 or n_level == 0:
         return first
 
     n_singles = n_level
     codes = item_codes(singles_level, g)
-    if prefixes is not None:
-        prefixes, _ = stored(_encode_prefixes(prefixes, codes, g, n_level))
+    prefixes = None
+    if cands is not None:
+        prefixes, _ = stored(_coded_prefixes(cands, codes, g, n_level))
         temps.append(prefixes)
     proj = Projection(_first_level(prune_to(weighted, codes, g, rows=n_level), g), g)
     temps.append(proj.df)
@@ -327,8 +326,8 @@ def _count(weighted: DataFrame, limits: Limits, g: list[str], max_len: int | Non
                 step = step.join(small_side(prefixes.select(*g, "itemset")), g + ["itemset"], "left_semi")
             elif prune and depth == 1 and k + 1 >= 3:
                 # |C_k| <= |L_{k-1}|^2 / 2 bounds the broadcast without counting it.
-                cands = candidates_from(level, k + 1, g)
-                side = F.broadcast(cands) if n_level * n_level // 2 <= BROADCAST_MAX_ROWS else cands
+                nexts = candidates_from(level, k + 1, g)
+                side = F.broadcast(nexts) if n_level * n_level // 2 <= BROADCAST_MAX_ROWS else nexts
                 step = step.join(side, g + ["itemset"], "left_semi")
             grown.append(step)
         union = grown[0]
@@ -354,14 +353,21 @@ def _count(weighted: DataFrame, limits: Limits, g: list[str], max_len: int | Non
     return first.unionByName(decode(coded, codes, g, n_singles))
 
 
-def _encode_prefixes(prefixes: DataFrame, codes: DataFrame, g: list[str], n_codes: int) -> DataFrame:
-    """Prefixes ``(group..., itemset, k, full)`` with items replaced by codes; a
-    prefix holding an item without a code cannot be counted and is dropped."""
-    exploded = prefixes.select(*g, "itemset", "k", "full", F.posexplode("itemset").alias("_pos", "item"))
+def _coded_prefixes(cands: DataFrame, codes: DataFrame, g: list[str], n_codes: int) -> DataFrame:
+    """Prefixes ``(group..., itemset, k, full)`` of the candidates written in codes.
+
+    Candidates holding an item without a code cannot reach the threshold and
+    are dropped; prefixes follow code order, the order itemsets grow in.
+    """
+    exploded = cands.select(*g, F.col("itemset").alias("_cand"), F.explode("itemset").alias("item"))
     coded = (exploded.join(small_side(codes.select(*g, "item", "code"), n_codes), g + ["item"])
-             .groupBy(*g, "itemset", "k", "full")
-             .agg(F.sort_array(F.collect_list("code")).alias("_codes")))
-    return coded.where(F.size("_codes") == F.col("k")).select(*g, F.col("_codes").alias("itemset"), "k", "full")
+             .groupBy(*g, "_cand")
+             .agg(F.sort_array(F.collect_list("code")).alias("_codes"))
+             .where(F.size("_codes") == F.size("_cand")))
+    return (coded.select(*g, "_codes", F.explode(F.sequence(F.lit(1), F.size("_codes"))).alias("k"))
+            .select(*g, F.slice("_codes", 1, F.col("k")).alias("itemset"), "k",
+                    (F.col("k") == F.size("_codes")).alias("full"))
+            .groupBy(*g, "itemset", "k").agg(F.max("full").alias("full")))
 
 
 def _finish(levels: list[DataFrame], prefixes: DataFrame | None, g: list[str],
