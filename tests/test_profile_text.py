@@ -93,3 +93,20 @@ def test_heavy_items_bounds(spark):
     for item, est in got.items():
         assert exact[item] - 0.01 * m <= est <= exact[item]
         assert exact[item] >= (0.05 - 0.01) * m
+
+
+def test_command_line_jobs(spark, scratch):
+    from basketry.__main__ import main
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    with open(os.path.join(src, "baskets.txt"), "w") as fh:
+        fh.write("1 2 3 4 5\n1 2 4 5 6\n1 2 5 7 6\n\n1 2 4 7 6\n1 2 5 7 6\n")
+    main(["fp-growth", src, os.path.join(scratch, "fp"), "0.6"])
+    lines = {r["value"] for r in spark.read.text(os.path.join(scratch, "fp")).collect()}
+    assert len(lines) == 27 and "([1, 2, 5, 6], 3)" in lines
+    main(["son", src, os.path.join(scratch, "son"), "0.6", "3"])
+    tabbed = {r["value"] for r in spark.read.text(os.path.join(scratch, "son")).collect()}
+    assert "1, 2\t(5)" in tabbed and len(tabbed) == 27
+    main(["item-frequencies", src, os.path.join(scratch, "freq")])
+    freq = [r["value"] for r in spark.read.text(os.path.join(scratch, "freq")).collect()]
+    assert freq[:2] == ["1,5", "2,5"]
