@@ -166,12 +166,14 @@ def _tie_buckets(batches: Iterator[pa.RecordBatch], similarity: float, tolerance
         a, b = [ids[first[left] + 1]], [ids[first[left]]]
         for start, size in zip(starts[sizes > 2], sizes[sizes > 2]):
             own, group = ids[start:start + size], values[start:start + size]
-            leads = np.ones(size, bool)
+            leads, tied = np.ones(size, bool), np.arange(size)
             for k in range(size):
-                if leads[k]:
+                if leads[k] and tied.any():  # once all are tied together, more comparisons change nothing
                     left, matches = surviving(group[k], group, wide)
                     leads[left[matches >= NEAR_LEADER * VALUES]] = False
-                    a.append(own[left]), b.append(np.full(len(left), own[k]))
+                    joined = np.unique(tied[left])
+                    tied[np.isin(tied, joined)] = joined[0]
+            a.append(own[tied != np.arange(size)]), b.append(own[tied[tied != np.arange(size)]])
         yield _edges(a, b)
 
 
