@@ -11,6 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 _SHIPPED: set[str] = set()
+_IN_USE: list[dict] = []
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -52,3 +53,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = shared_folder(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def keep_between_tasks(cache: dict) -> None:
+    """Called by a task that uses ``cache``: it stays in the Python worker, and that of any other operator is emptied."""
+    if not _IN_USE or _IN_USE[0] is not cache:
+        for other in _IN_USE:
+            other.clear()
+        _IN_USE[:] = [cache]

@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.cluster import ship_package, stored
+from basketry.llm.cluster import keep_between_tasks, ship_package, stored
 from basketry.llm.components import components
 
 WORDS = 5
@@ -36,7 +36,7 @@ VALUES = BANDS * ROWS
 AT_ONCE = 16  # MinHash values compared before pairs are judged again
 NEAR_LEADER = 0.9  # estimated similarity from which a text follows a leader; at least 0.8 in truth
 BLOCK = 256  # texts of a loose group that are verified together
-KEPT_WORDS = 400_000
+KEPT_WORDS = 250_000
 _random = np.random.default_rng(5)
 FACTORS = _random.integers(0, 1 << 32, VALUES, dtype=np.uint32) | np.uint32(1)
 SHIFTS = _random.integers(0, 1 << 32, VALUES, dtype=np.uint32)
@@ -77,6 +77,7 @@ def minhashes(hashes: np.ndarray) -> np.ndarray:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    keep_between_tasks(WORD_HASHES)
     for batch in batches:
         prints, bytes_, keys = [], [], []
         for text in batch.column(1).to_pylist():
@@ -196,6 +197,7 @@ def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _verify(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
+    keep_between_tasks(WORD_HASHES)
     for table, starts in _whole_groups(batches, ["loose", "low", "high"]):
         ids, copies = table.column("rep").to_numpy(), table.column("copies").to_numpy()
         crossing = pc.not_equal(table.column("low"), table.column("high")).to_numpy()

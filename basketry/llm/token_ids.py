@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from basketry.llm.cluster import ship_package
+from basketry.llm.cluster import keep_between_tasks, ship_package
 
 # A stretch is white space with the characters after it. Words are parted from
 # the punctuation mark that follows, which no byte-level split joins to them.
-STRETCH = re.compile(r"[ \n\r\t]*[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+(?=[.,;:!?])|[ \n\r\t]*[^ \n\r\t]+|[ \n\r\t]+")
+STRETCH = re.compile(r"[ \n\r\t]*[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]++(?=[.,;:!?])|[ \n\r\t]*[^ \n\r\t]+|[ \n\r\t]+")
 # Other white space may join its neighbours in one token: such texts go to the tokenizer whole.
 RARE_SPACE = re.compile(r"[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 KEPT_STRETCHES = 400_000
@@ -39,11 +39,28 @@ class Encoder:
         self.dtype = np.dtype(dtype)
         self.known: dict[str, bytes] = {}
 
+    def _new_words(self, new: list[str]) -> list[list[int]]:
+        """The ids of stretches that begin with one space, split in one go, of letters that keep their places in lower case."""
+        text = "".join(new)
+        if self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        found: list[list[int]] = [[] for _ in new]
+        ends, at = list(accumulate(map(len, new))), 0
+        tokenize = self.tokenizer.model.tokenize
+        for piece, (start, _) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text):
+            while start >= ends[at]:
+                at += 1
+            found[at] += [token.id for token in tokenize(piece)]
+        return found
+
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, new: list[str]) -> None:
-        found = self._ids(new)
+        words = [s for s in new if s[0] == " " and s[-1] not in " \n\r\t" and s[1] not in " \n\r\t" and max(s) < "\u0130"]
+        found = self._new_words(words)
+        rest = list(set(new).difference(words))
+        new, found = words + rest, found + self._ids(rest)
         raw = np.fromiter(chain.from_iterable(found), self.dtype).tobytes()
         cuts = [self.dtype.itemsize * n for n in accumulate(map(len, found), initial=0)]
         self.known.update(zip(new, (raw[a:b] for a, b in zip(cuts, cuts[1:]))))
@@ -63,12 +80,19 @@ class Encoder:
                 for t, p in zip(texts, parts)]
 
 
-@lru_cache(maxsize=2)
-def encoder(definition: str, dtype: str) -> Encoder:
+@lru_cache(maxsize=1)
+def _encoder(definition: str, dtype: str) -> Encoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
     return Encoder(definition, dtype)
 
 
+def encoder(definition: str, dtype: str) -> Encoder:
+    """The worker's encoder for this tokenizer."""
+    tool = _encoder(definition, dtype)
+    keep_between_tasks(tool.known)
+    return tool
+
+
 def _encode(batches: Iterator[pa.RecordBatch], definition: str, end_id: int, dtype: str) -> Iterator[pa.RecordBatch]:
     tool = encoder(definition, dtype)
     end = np.array([end_id], tool.dtype).tobytes()

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.cluster import ship_package, stored
+from basketry.llm.cluster import keep_between_tasks, ship_package, stored
 
 WORD = re.compile(r"[^\W\d_]+")
 SENTENCE = re.compile(r"[^.!?\n]+[.!?]*")
@@ -131,7 +131,7 @@ class WordWeights(dict):
         return found
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def word_weights(model: tuple[tuple[str, float], ...]) -> WordWeights:
     return WordWeights(model)
 
@@ -163,6 +163,7 @@ def score_documents(docs: DataFrame, model: tuple[dict[str, float], float], *, t
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = word_weights(frozen)
+        keep_between_tasks(weights)
         for batch in batches:
             rows = [score_text(t or "", weights, constant) for t in batch.column(1).to_pylist()]
             yield pa.record_batch([batch.column(0), *(pa.array([r[k] for r in rows], kind) for k, kind in enumerate(
