@@ -46,6 +46,12 @@ def _parser() -> argparse.ArgumentParser:
     a.add_argument("input"), a.add_argument("output")
     a = sub.add_parser("prepare")
     a.add_argument("tables_dir"), a.add_argument("output")
+    a = sub.add_parser("prepare-csv")
+    a.add_argument("input"), a.add_argument("ignore_dir"), a.add_argument("output")
+    a.add_argument("--releases", type=int, nargs="+", required=True)
+    a.add_argument("--tables", nargs="+", default=list(crash.CRASH_TABLES)), a.add_argument("--key", default=crash.KEY)
+    a = sub.add_parser("add-release")
+    a.add_argument("tables_dir"), a.add_argument("output"), a.add_argument("release", type=int)
     return p
 
 
@@ -70,6 +76,10 @@ def main(argv: list[str] | None = None) -> None:
         basket_files.run_item_frequency_report(spark, args.input, args.output)
     elif args.job == "prepare":
         crash.prepare_dataset_job(spark, args.tables_dir, args.output)
+    elif args.job == "prepare-csv":
+        crash.prepare_csv_job(spark, args.input, args.releases, args.tables, args.ignore_dir, args.output, key=args.key)
+    elif args.job == "add-release":
+        crash.incremental_prepare_job(spark, args.tables_dir, args.output, args.release)
 
 
 if __name__ == "__main__":

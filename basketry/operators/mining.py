@@ -23,27 +23,44 @@ from basketry.operators.levelwise import Limits, compress, compressed, count_ite
 from basketry.session import cut_lineage, materialize, small_side
 
 METHODS = ("levelwise", "mllib")
+SHORT_ITEMSETS = 3
+
+
+def _within_band(baskets: DataFrame, minc: int, upper: float, items: str) -> DataFrame:
+    """Baskets with only the items held by ``minc`` or more and fewer than ``upper`` of them."""
+    # The ids are given before the items are exploded, and stored, so that a basket keeps its id.
+    rows = materialize(baskets.select(F.monotonically_increasing_id().alias("_basket"), item_set(items).alias("items"))
+                       .select("_basket", F.explode("items").alias("item")))
+    kept = rows.groupBy("item").count().where((F.col("count") >= minc) & (F.col("count") < upper)).select("item")
+    return rows.join(kept, "item").groupBy("_basket").agg(F.collect_list("item").alias(items))
 
 
 def fp_growth(baskets: DataFrame, *, min_support: float | None = None, min_count: int | None = None,
               max_len: int | None = None, max_support: float | None = None, items: str = "items",
-              method: str = "levelwise", num_partitions: int | None = None) -> DataFrame:
+              method: str | None = None, num_partitions: int | None = None) -> DataFrame:
     """All frequent itemsets with exact counts.
 
     Exactly one of ``min_support`` (a share of baskets, ``min_count = max(1,
     ceil(N * s))``) and ``min_count`` is given. ``max_support`` keeps only
     single items held by fewer than ``N * max_support`` baskets; ``max_len``
     caps the itemset size. ``method="mllib"`` runs Spark's parallel FP-Growth
-    (``pyspark.ml.fpm.FPGrowth``); the default counts level by level.
+    (``pyspark.ml.fpm.FPGrowth``), ``"levelwise"`` counts level by level; the default
+    is the first, and the second where a cap of three items or fewer ends the search early.
     """
     check_max_len(max_len)
+    method = method or ("levelwise" if max_len is not None and max_len <= SHORT_ITEMSETS else "mllib")
     if method not in METHODS:
         raise ValueError(f"method must be one of {METHODS}")
-    if method == "mllib" and max_support is None:
+    if method == "mllib":
         n = basket_count(baskets, items)
         minc = resolve_min_count(n, min_support, min_count)
         if minc > n:
             return _empty_itemsets(baskets, items)
+        if max_support is not None:
+            baskets = materialize(_within_band(baskets, minc, n * float(max_support), items))
+            n = baskets.count()
+            if minc > n:
+                return _empty_itemsets(baskets, items)
         return _mllib_fp_growth(baskets, minc, n, items, max_len, num_partitions)
     weighted, n = compressed(baskets, items)
     minc = resolve_min_count(n, min_support, min_count)
@@ -58,7 +75,7 @@ def _mllib_fp_growth(baskets: DataFrame, minc: int, n: int, items: str, max_len:
     from pyspark.ml.fpm import FPGrowth
 
     data = baskets.select(item_set(items).alias("items")).where(F.col("items").isNotNull())
-    # FPGrowth keeps counts >= ceil(minSupport * N); half a basket below the
+    # FPGrowth keeps counts >= ceil(minSupport * rows); half a basket below the
     # wanted count makes that ceiling land exactly on it.
     fpg = FPGrowth(itemsCol="items", minSupport=(minc - 0.5) / n, minConfidence=1.0)
     if num_partitions:

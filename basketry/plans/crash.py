@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +20,11 @@ from basketry.functions.thresholds import support_count
 from basketry.operators import mining, prepare, profile
 from basketry.operators.candidates import basket_count
 from basketry.operators.levelwise import Limits, compressed, count_itemsets
-from basketry.operators.ranking import global_position
 from basketry.session import materialize, small_side
+from basketry.plans import release_store
+from basketry.plans.release_store import extend_dictionary
 from basketry.sources import sinks
+from basketry.sources.release_csv import read_release_tables
 from basketry.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -128,24 +131,42 @@ def prepare_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     return encode_baskets(spark, tables_dir)
 
 
-def prepare_dataset_job(spark: SparkSession, tables_dir: str, output_dir: str) -> DataFrame:
+def prepare_dataset_job(spark: SparkSession, tables_dir: str, output_dir: str, *, through: int | None = None) -> DataFrame:
     """Prepare coded baskets and write ``baskets/``, ``lookup/``, ``reverse_lookup/``
-    (text) and ``manifest/`` (Parquet) under ``output_dir``.
+    (text) and ``manifest/`` (Parquet) under ``output_dir``, from the releases up to ``through``.
 
-    Every output is written with overwrite through Spark's committer, so a rerun
-    after a stop replaces partial outputs. Returns the coded baskets.
+    Later releases are added with :func:`incremental_prepare_job`. A rerun after a
+    stop replaces partial outputs. Returns the coded baskets.
     """
     tables = read_crash_tables(spark, tables_dir)
+    if through is not None:
+        tables = {name: df.where(F.col("release_year") <= through) for name, df in tables.items()}
     ignore = read_ignore(spark, tables_dir)
     warn_unknown_ignored(tables, ignore)
-    items = materialize(prepare.itemize_tables(tables, ignore, key=KEY).select("basket_id", "item"))
-    dictionary = _dictionary(items)
-    coded = materialize(prepare.encode_baskets(items, dictionary))
-    sinks.write_baskets(coded, os.path.join(output_dir, "baskets"))
-    sinks.write_lines(sinks.dictionary_lines(dictionary), os.path.join(output_dir, "lookup"))
-    sinks.write_lines(sinks.reverse_dictionary_lines(dictionary), os.path.join(output_dir, "reverse_lookup"))
-    prepare.ingest_manifest(tables, ignore).write.mode("overwrite").parquet(os.path.join(output_dir, "manifest"))
-    return coded
+    return release_store.prepare_releases(tables, ignore, output_dir, key=KEY)
+
+
+def prepare_csv_job(spark: SparkSession, input_dir: str, releases: Iterable[int], names: Iterable[str], ignore_dir: str,
+                    output_dir: str, *, key: str = KEY) -> DataFrame:
+    """Prepare coded baskets from CSV files ``<input_dir>/<release>/<table>.csv``, as :func:`prepare_dataset_job` does.
+
+    ``ignore_dir`` has a text file for each table (``<table>`` or ``<table>.txt``), with
+    one ignored column a line; tables without one have no ignored columns.
+    """
+    tables = {name: df.withColumn(key, F.col(key).cast("long"))
+              for name, df in read_release_tables(spark, input_dir, list(names), list(releases)).items()}
+    ignore = {name: ["release_year", *read_ignore_file(spark, ignore_dir, name)] for name in tables}
+    warn_unknown_ignored(tables, ignore)
+    return release_store.prepare_releases(tables, ignore, output_dir, key=key)
+
+
+def read_ignore_file(spark: SparkSession, ignore_dir: str, table: str) -> list[str]:
+    for name in (table, f"{table}.txt"):
+        try:
+            return [r["value"].strip() for r in spark.read.text(os.path.join(ignore_dir, name)).collect() if r["value"].strip()]
+        except AnalysisException:
+            continue
+    return []
 
 
 def item_frequency_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -293,22 +314,6 @@ def _release_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(crash_items(spark, tables_dir).select("release_year", "basket_id", "item").distinct())
 
 
-def extend_dictionary(dictionary: DataFrame | None, labels: DataFrame, release: int) -> DataFrame:
-    """Append labels not yet in ``dictionary`` after its largest id, in code-point order.
-
-    Existing ids never change; a release seen before adds nothing.
-    """
-    new = labels.select("item").distinct()
-    offset = 0
-    if dictionary is not None:
-        new = new.join(dictionary.select("item"), "item", "left_anti")
-        top = dictionary.agg(F.max("item_id")).first()[0]
-        offset = 0 if top is None else top + 1
-    added = global_position(new, F.asc("item"), name="_p").select(
-        (F.col("_p") + F.lit(offset)).alias("item_id"), "item", F.lit(release).alias("first_release"))
-    return added if dictionary is None else dictionary.select("item_id", "item", "first_release").unionByName(added)
-
-
 def dictionary_upsert(spark: SparkSession, tables_dir: str, *, start_through: int = 2012,
                       later=(2013, 2014)) -> DataFrame:
     """Label dictionary grown release by release with stable ids."""
@@ -321,65 +326,23 @@ def dictionary_upsert(spark: SparkSession, tables_dir: str, *, start_through: in
     return dictionary
 
 
-def merge_release(stored: DataFrame | None, labels: DataFrame, release: int) -> DataFrame:
-    """Merge one release's ``(basket_id, item)`` labels into stored baskets.
-
-    Stored rows are ``(basket_id, items, release_list)``; set unions make a
-    repeated release change nothing.
-    """
-    fresh = (labels.groupBy("basket_id").agg(F.sort_array(F.collect_set("item")).alias("new_items"))
-             .withColumn("new_release", F.array(F.lit(release))))
-    if stored is None:
-        return fresh.select("basket_id", F.col("new_items").alias("items"),
-                            F.col("new_release").alias("release_list"))
-    both = stored.join(fresh, "basket_id", "full")
-    empty_s = F.array().cast("array<string>")
-    empty_i = F.array().cast("array<int>")
-    return both.select(
-        "basket_id",
-        F.sort_array(F.array_union(F.coalesce("items", empty_s), F.coalesce("new_items", empty_s))).alias("items"),
-        F.sort_array(F.array_union(F.coalesce("release_list", empty_i),
-                                   F.coalesce("new_release", empty_i))).alias("release_list"))
-
-
 def basket_upsert(spark: SparkSession, tables_dir: str, *, releases=(2010, 2011, 2012, 2013, 2014)) -> DataFrame:
     """Label baskets merged release by release, with the first release and release count."""
     labels = _release_labels(spark, tables_dir)
     stored = None
     for release in releases:
-        stored = materialize(merge_release(stored, labels.where(F.col("release_year") == release), release))
+        stored = materialize(release_store.merge_release(stored, labels.where(F.col("release_year") == release)))
     return stored.select("basket_id", "items", F.element_at("release_list", 1).alias("first_release"),
                          F.size("release_list").cast("int").alias("releases"))
 
 
-def _read_version(spark: SparkSession, root: str, release: int) -> DataFrame | None:
-    try:
-        return spark.read.parquet(os.path.join(root, f"after_{release}"))
-    except AnalysisException:
-        return None
-
+def basket_upsert_job(spark: SparkSession, tables_dir: str, store_dir: str, release: int) -> DataFrame:
+    """Apply one release to the basket table stored under ``store_dir``, in any order.
 
-def basket_upsert_job(spark: SparkSession, tables_dir: str, store_dir: str, release: int,
-                      releases=(2010, 2011, 2012, 2013, 2014)) -> DataFrame:
-    """Apply one release to the basket table stored under ``store_dir``.
-
-    Each applied release is a committed Parquet version ``after_<release>``;
-    applying a release that is already stored changes nothing, and a stopped
-    run leaves no committed version, so it is simply run again.
+    Applying a release that is already stored changes nothing, and a stopped run
+    is simply run again.
     """
-    done = _read_version(spark, store_dir, release)
-    if done is not None:
-        return done
-    earlier = [r for r in releases if r < release]
-    stored = None
-    for r in reversed(earlier):
-        stored = _read_version(spark, store_dir, r)
-        if stored is not None:
-            break
-    labels = _release_labels(spark, tables_dir).where(F.col("release_year") == release)
-    merge_release(stored, labels, release).write.mode("overwrite").parquet(
-        os.path.join(store_dir, f"after_{release}"))
-    return _read_version(spark, store_dir, release)
+    return release_store.add_to_baskets(spark, store_dir, _release_labels(spark, tables_dir), release)
 
 
 def incremental_prepare(spark: SparkSession, tables_dir: str, *, prepared_through: int = 2013,
@@ -396,35 +359,6 @@ def incremental_prepare(spark: SparkSession, tables_dir: str, *, prepared_throug
 
 
 def incremental_prepare_job(spark: SparkSession, tables_dir: str, output_dir: str, release: int) -> DataFrame:
-    """Add ``release`` to the prepared outputs under ``output_dir``.
-
-    Keeps a versioned dictionary (``dictionary/after_<r>``) and label baskets
-    (``labels/after_<r>``), rewrites the basket text and both look-up files from
-    them, and appends the release to ``manifest/``. Adding a release again, or
-    after a stop, changes nothing.
-    """
-    dict_root = os.path.join(output_dir, "dictionary")
-    label_root = os.path.join(output_dir, "labels")
-    labels = _release_labels(spark, tables_dir).where(F.col("release_year") == release)
-    dictionary = _read_version(spark, dict_root, release)
-    if dictionary is None:
-        previous = None
-        for r in range(release - 1, release - 50, -1):
-            previous = _read_version(spark, dict_root, r)
-            if previous is not None:
-                break
-        extend_dictionary(previous, labels, release).write.mode("overwrite").parquet(
-            os.path.join(dict_root, f"after_{release}"))
-        dictionary = _read_version(spark, dict_root, release)
-    stored = basket_upsert_job(spark, tables_dir, label_root, release,
-                               releases=tuple(range(release - 50, release + 1)))
-    coded = materialize(prepare.encode_baskets(stored.select("basket_id", F.explode("items").alias("item")),
-                                               dictionary))
-    sinks.write_baskets(coded, os.path.join(output_dir, "baskets"))
-    sinks.write_lines(sinks.dictionary_lines(dictionary), os.path.join(output_dir, "lookup"))
-    sinks.write_lines(sinks.reverse_dictionary_lines(dictionary), os.path.join(output_dir, "reverse_lookup"))
-    tables = {n: df.where(F.col("release_year") == release) for n, df in read_crash_tables(spark, tables_dir).items()}
-    prepare.ingest_manifest(tables, read_ignore(spark, tables_dir)).write.mode("overwrite").parquet(
-        os.path.join(output_dir, "manifest", f"release={release}"))
-    return coded
-
+    """Add ``release`` to what :func:`prepare_dataset_job` or earlier runs prepared under ``output_dir``."""
+    return release_store.add_release(read_crash_tables(spark, tables_dir), read_ignore(spark, tables_dir), output_dir,
+                                     release, key=KEY)

@@ -28,7 +28,7 @@ def attribute_baskets(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
     the order's status and priority and of its lines' return flag and line status."""
     def labelled(df: DataFrame, key: str, col: str) -> DataFrame:
         return df.select(F.col(key).alias("basket_id"),
-                         F.concat(F.lit(col + ":"), F.col(col)).alias("item")).where(F.col(col).isNotNull())
+                         F.concat(F.lit(col + ":"), F.col(col)).alias("item"))
 
     cells = (labelled(orders, "o_orderkey", "o_orderstatus")
              .unionByName(labelled(orders, "o_orderkey", "o_orderpriority"))

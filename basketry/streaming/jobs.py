@@ -93,25 +93,27 @@ def item_frequencies_from(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def receipt_basket_stream(spark: SparkSession, source_dir: str, schema: StructType, output_dir: str,
-                          checkpoint: str, *, late_hours: int = 48, once: bool = True,
+                          checkpoint: str, *, late_hours: int | None = 48, once: bool = True,
                           max_files: int | None = 1) -> list[StreamingQuery]:
     """Maintain receipt baskets from the feed and set late lines aside.
 
     A line is late when it was loaded more than ``late_hours`` after it was
-    scanned. Late lines go to ``late/`` (a file sink, exactly once). The other
+    scanned; with ``None`` no line is late. Late lines go to ``late/`` (a file sink, exactly once). The other
     counting lines update each receipt's basket in Spark's streaming state
     (``collect_set`` per receipt, update mode); every batch writes the updated
     baskets to ``updates/``, and the current table is the newest row per
     receipt (see :func:`baskets_from`).
     """
     source = _source(spark, source_dir, schema, max_files)
-    late = F.col("loaded_at") > F.col("ts") + F.expr(f"INTERVAL {int(late_hours)} HOURS")
-    late_query = (source.where(late).writeStream.format("parquet")
+    queries = []
+    if late_hours is not None:
+        late = F.col("loaded_at") > F.col("ts") + F.expr(f"INTERVAL {int(late_hours)} HOURS")
+        writer = (source.where(late).writeStream.format("parquet")
                   .option("path", os.path.join(output_dir, "late"))
                   .option("checkpointLocation", os.path.join(checkpoint, "late")))
-    late_query = (late_query.trigger(availableNow=True) if once
-                  else late_query.trigger(processingTime="10 seconds")).start()
-    baskets = (_counting(source.where(~late))
+        queries.append((writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")).start())
+        source = source.where(~late)
+    baskets = (_counting(source)
                .groupBy(F.col("receipt_id").alias("basket_id"))
                .agg(F.collect_set("product_id").alias("items")))
     updates_dir = os.path.join(output_dir, "updates")
@@ -120,8 +122,7 @@ def receipt_basket_stream(spark: SparkSession, source_dir: str, schema: StructTy
         (batch.select("basket_id", item_set("items").alias("items"), F.lit(batch_id).alias("version"))
          .write.mode("overwrite").parquet(_batch_path(updates_dir, batch_id)))
 
-    basket_query = _start(baskets, sink, os.path.join(checkpoint, "baskets"), once=once, mode="update")
-    return [late_query, basket_query]
+    return [*queries, _start(baskets, sink, os.path.join(checkpoint, "baskets"), once=once, mode="update")]
 
 
 def baskets_from(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -83,3 +83,24 @@ def test_dictionary_upsert_keeps_ids(spark, data_dir):
     assert ids == list(range(len(ids)))
     start = sorted(k for k, v in grown.items() if v[1] == 2012)
     assert [grown[k][0] for k in start] == list(range(len(start)))
+
+
+def test_releases_are_added_to_prepared_data(spark, data_dir, scratch):
+    tables = os.path.join(data_dir, "sf0.001")
+    crash.prepare_dataset_job(spark, tables, scratch, through=2012)
+    for release in (2014, 2013, 2014):  # out of order, and one twice
+        coded = crash.incremental_prepare_job(spark, tables, scratch, release)
+    got = {r["basket_id"]: r["items"] for r in coded.collect()}
+    lookup = {int(line.split("\t")[0]): line.split("\t", 1)[1] for (line,) in
+              spark.read.text(os.path.join(scratch, "lookup")).collect() if line[:1].isdigit()}
+    want = {r["basket_id"]: r["items"] for r in crash.assemble_baskets(spark, tables).collect()}
+    assert {k: sorted(lookup[i] for i in v) for k, v in got.items()} == {k: sorted(v) for k, v in want.items()}
+    manifest = spark.read.parquet(os.path.join(scratch, "manifest"))
+    assert [r[0] for r in manifest.select("release").distinct().orderBy("release").collect()] == [2010, 2011, 2012, 2013, 2014]
+
+
+def test_prepared_then_added_equals_the_incremental_query(spark, data_dir, scratch):
+    tables = os.path.join(data_dir, "sf0.001")
+    crash.prepare_dataset_job(spark, tables, scratch, through=2013)
+    rows = lambda df: {r["basket_id"]: r["items"] for r in df.collect()}
+    assert rows(crash.incremental_prepare_job(spark, tables, scratch, 2014)) == rows(crash.incremental_prepare(spark, tables))
