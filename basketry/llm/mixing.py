@@ -35,6 +35,8 @@ def learn_domains(labelled: DataFrame, *, domain: str, text: str = "text", doc_i
                     .select(F.col(domain).cast("string").alias("domain"), F.array_distinct(_words(text)).alias("words")), "labelled")
     sizes = {r["domain"]: r["count"] for r in sample.groupBy("domain").count().orderBy("domain").collect()}
     names, total = list(sizes), sum(sizes.values())
+    if not names:
+        return [], {}, []
     counts = (sample.select("domain", F.explode("words").alias("word")).where("word != ''").groupBy("word")
               .agg(*(F.count_if(F.col("domain") == d).alias(f"n{k}") for k, d in enumerate(names)), F.count("*").alias("all")))
     telling: dict[str, list[float]] = {}
@@ -51,7 +53,7 @@ def with_memberships(docs: DataFrame, model: tuple[list[str], dict[str, list[flo
     names, telling, constants = model
     vocabulary = F.array(*map(F.lit, telling)) if telling else F.expr("CAST(array() AS array<string>)")
     weights = F.create_map(*(x for w, odds in telling.items() for x in (F.lit(w), F.array(*map(F.lit, odds))))) if telling else None
-    start = F.array(*map(F.lit, constants))
+    start = F.array(*map(F.lit, constants)).cast("array<double>")
     present = F.array_intersect(_words(text), vocabulary)
     scores = start if weights is None else F.aggregate(
         present, start, lambda sums, w: F.zip_with(sums, F.element_at(weights, w), lambda a, b: a + b))
@@ -70,6 +72,8 @@ def fit_rates(memberships: DataFrame, names: list[str], targets: dict[str, float
     solver works on one row for each distinct membership. Domains without a target
     or without tokens are left as they are.
     """
+    if not names:
+        return []
     groups = stored(memberships.groupBy("_domains").agg(F.sum("_tokens").alias("_tokens")), "memberships")
     dims = range(len(names))
     expected = lambda rate: [F.sum(rate * F.col("_tokens") * F.get("_domains", F.lit(k))).alias(f"d{k}") for k in dims]

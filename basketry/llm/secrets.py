@@ -40,7 +40,7 @@ def guess_cost(value: str) -> float:
     low = value.lower()
     best = [0.0] + [float("inf")] * len(value)
     walk = same = 1  # lengths of the keyboard walk and of the repeats that end here
-    dates = {m.end() + at: (at, 5.0 if len(m[0]) > 4 else 2.0) for at in range(len(value)) if (m := DATE.match(value, at))}
+    dates = {m.end(): (at, 5.0 if len(m[0]) > 4 else 2.0) for at in range(len(value)) if (m := DATE.match(value, at))}
     for end in range(1, len(value) + 1):
         last = value[end - 1]
         one = 1.0 if last.isdigit() else log10(26) if last.isalpha() else log10(33)
