@@ -55,9 +55,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def keep_between_tasks(cache: dict) -> None:
-    """Called by a task that uses ``cache``: it stays in the Python worker, and that of any other operator is emptied."""
-    if not _IN_USE or _IN_USE[0] is not cache:
+def keep_between_tasks(*caches: dict) -> None:
+    """Called by a task that uses ``caches``: they stay in the Python worker, and those of any other operator are emptied."""
+    if not _IN_USE or _IN_USE[0] is not caches[0]:
         for other in _IN_USE:
             other.clear()
-        _IN_USE[:] = [cache]
+        _IN_USE[:] = caches

@@ -26,7 +26,7 @@ from basketry.llm.cluster import keep_between_tasks, ship_package
 STRETCH = re.compile(r"[ \n\r\t]*[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]++(?=[.,;:!?])|[ \n\r\t]*[^ \n\r\t]+|[ \n\r\t]+")
 # Other white space may join its neighbours in one token: such texts go to the tokenizer whole.
 RARE_SPACE = re.compile(r"[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
-KEPT_STRETCHES = 400_000
+KEPT_STRETCHES = 350_000  # and as many from before
 TEXTS_AT_ONCE = 512
 
 
@@ -38,6 +38,7 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.dtype = np.dtype(dtype)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _new_words(self, new: list[str]) -> list[list[int]]:
         """The ids of stretches that begin with one space, split in one go, of letters that keep their places in lower case."""
@@ -70,10 +71,14 @@ class Encoder:
         parts = [None if RARE_SPACE.search(t) else STRETCH.findall(t) for t in texts]
         seen = set().union(*(p for p in parts if p))
         new = seen.difference(self.known)
-        if new:
-            if len(self.known) + len(new) > KEPT_STRETCHES:
-                self.known.clear()
-                new = seen
+        if new and len(self.known) + len(new) > KEPT_STRETCHES:  # what is still in use comes back from the older ones
+            self.older.clear()
+            self.older.update(self.known)
+            self.known.clear()
+            new = seen
+        again = new.intersection(self.older)
+        self.known.update((s, self.older[s]) for s in again)
+        if new := new.difference(again):
             self._learn(list(new))
         get = self.known.__getitem__
         return [np.array(self._ids([t])[0], self.dtype).tobytes() if p is None else b"".join(map(get, p))
@@ -89,7 +94,7 @@ def _encoder(definition: str, dtype: str) -> Encoder:
 def encoder(definition: str, dtype: str) -> Encoder:
     """The worker's encoder for this tokenizer."""
     tool = _encoder(definition, dtype)
-    keep_between_tasks(tool.known)
+    keep_between_tasks(tool.known, tool.older)
     return tool
 
 
