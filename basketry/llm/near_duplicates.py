@@ -123,16 +123,27 @@ def surviving(one: np.ndarray, others: np.ndarray, least: np.ndarray) -> tuple[n
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """Tables that hold whole groups of rows with equal ``keys``, from sorted batches, and where groups begin."""
+    """Tables that hold whole groups of rows with equal ``keys``, from sorted batches, and where groups begin.
+
+    A ``rep`` that repeats in its group is left out.
+    """
     held: list[pa.RecordBatch] = []
 
-    def starts(table: pa.Table) -> np.ndarray:
+    def changes(table: pa.Table, names: list[str]) -> np.ndarray:
         new = np.zeros(table.num_rows, bool)
         new[:1] = True
-        for key in keys:
-            column = table.column(key).to_numpy()
+        for name in names:
+            column = table.column(name).to_numpy()
             new[1:] |= column[1:] != column[:-1]
-        return np.flatnonzero(new)
+        return new
+
+    def starts(table: pa.Table) -> np.ndarray:
+        return np.flatnonzero(changes(table, keys))
+
+    def distinct(table: pa.Table) -> tuple[pa.Table, np.ndarray]:
+        new = changes(table, [*keys, "rep"])
+        table = table if new.all() else table.filter(pa.array(new))
+        return table, starts(table)
 
     for batch in batches:
         if not batch.num_rows:
@@ -144,11 +155,10 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterato
         table = pa.Table.from_batches(held)
         last = int(starts(table)[-1])
         if last:
-            yield table.slice(0, last), starts(table.slice(0, last))
+            yield distinct(table.slice(0, last))
         held = table.slice(last).combine_chunks().to_batches()
     if held:
-        table = pa.Table.from_batches(held)
-        yield table, starts(table)
+        yield distinct(pa.Table.from_batches(held))
 
 
 def _edges(a: list[np.ndarray], b: list[np.ndarray]) -> pa.RecordBatch:
@@ -227,13 +237,16 @@ def near_duplicates(docs: DataFrame, *, similarity: float = 0.8, tolerance: floa
     Documents linked directly or through others form a class, named by its least
     id; ``n_links`` is the number of other documents with the ``similarity``. Words
     are what white space parts, in lower case. Texts of one to four words are linked
-    only to equal ones. NULL and empty texts are linked to nothing. Ids must be distinct.
+    only to equal ones. NULL and empty texts are linked to nothing, nor are rows without
+    an id, whose class is NULL. Rows that repeat an id and its text count as copies; if
+    texts differ under one id, one of them is compared and all share its class.
     """
     spark = docs.sparkSession
     ship_package(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    sketches = stored(rows.mapInArrow(_sketch, "doc_id long, print binary, values binary, bands array<long>"), "sketches")
+    named = rows.withColumn("text", F.when(F.col("doc_id").isNotNull(), F.col("text")))
+    sketches = stored(named.mapInArrow(_sketch, "doc_id long, print binary, values binary, bands array<long>"), "sketches")
     texts = stored(sketches.where("print IS NOT NULL").groupBy("print").agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies")),
                    "texts")
 

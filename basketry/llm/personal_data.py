@@ -88,19 +88,21 @@ def find_personal_data(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "
     ``entities`` are the addresses and numbers, ``words`` the places of revealing
     words (``start, end, value``). Places count code points, with the end exclusive. NULL
     texts count as empty and have neither. Copies of a text count once for the estimates.
+    Rows that repeat an id, or have none, each keep the places of their own text.
     ``thresholds`` are those of ``revealing_words``.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    rows = rows.withColumn("_row", F.concat_ws(":", "doc_id", F.xxhash64("text")))  # equal only where id and text are
     found = stored(rows.withColumn("entities", entities(F.col("text"))).where(F.size("entities") > 0), "entities")
-    once = rows.groupBy(F.xxhash64("text")).agg(F.min("doc_id").alias("doc_id"))
-    texts = rows.join(once.select("doc_id"), "doc_id", "left_semi")
+    once = rows.groupBy(F.xxhash64("text")).agg(F.min("_row").alias("_row"))
+    texts = rows.join(once.select("_row"), "_row", "left_semi")
     words = stored(revealing_words(texts, found.dropDuplicates(["text"]), **thresholds), "words")
-    holders = (rows.select("doc_id", F.explode(F.array_distinct(F.split(F.lower("text"), WORD_BREAK))).alias("word"))
-               .join(words.select("word"), "word").groupBy("doc_id").agg(F.array_sort(F.collect_set("word")).alias("revealing")))
+    holders = (rows.select("_row", F.explode(F.array_distinct(F.split(F.lower("text"), WORD_BREAK))).alias("word"))
+               .join(words.select("word"), "word").groupBy("_row").agg(F.array_sort(F.collect_set("word")).alias("revealing")))
     pattern = F.concat(F.lit("(?iu)(?<!\\p{L})(?:"), F.array_join("revealing", "|"), F.lit(")(?!\\p{L})"))
-    placed = rows.join(holders, "doc_id").select("doc_id", matches(F.col("text"), pattern).alias("words"))
+    placed = rows.join(holders, "_row").select("_row", matches(F.col("text"), pattern).alias("words")).dropDuplicates(["_row"])
     none = lambda name, like: F.coalesce(F.col(name), F.expr(f"CAST(array() AS {like.schema[name].dataType.simpleString()})")).alias(name)
-    return (rows.join(found.select("doc_id", "entities"), "doc_id", "left").join(placed, "doc_id", "left")
+    return (rows.join(found.select("_row", "entities").dropDuplicates(["_row"]), "_row", "left").join(placed, "_row", "left")
             .select("doc_id", "text", none("entities", found), none("words", placed)))
 
 

@@ -190,6 +190,21 @@ def test_mixing_reaches_the_targets(spark):
     assert mixed.columns == df.columns and {r["doc_id"] for r in mixed.collect()} == set(range(401))
 
 
+def test_repeated_rows_and_rows_without_an_id(spark, texts):
+    rows = [(k, t, "en") for k, t in enumerate(texts)] * 2 + [(None, t, None) for t in texts]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(1, 0), (1, 0), (2, 1), (None, 1)], "doc_id long, toxic int")
+    for result in (exact_dedup.mark_copies(df), near_duplicates.near_duplicates(df), personal_data.personal_data_report(df),
+                   licenses.scan_licenses(df), secrets.secret_report(df), quality.judge(df), toxicity.toxicity_report(df, labels),
+                   mixing.mixing_rates(df, df, {"en": 1.0}, domain="lang"),
+                   token_files.token_digests(df, tokenizer("word_bpe_49k.json"), end_id=1)):
+        assert Counter(r["doc_id"] for r in result.collect()) == Counter(k for k, *_ in rows)
+    spans = {(r["doc_id"], r["spans"]) for r in personal_data.personal_data_report(df).collect() if r["spans"]}
+    assert spans == {(k, "email:5:20,ip:43:51,card:56:75,phone:24:41") for k in (14, None)}
+    links = {r["doc_id"]: r["n_links"] for r in near_duplicates.near_duplicates(df).collect()}
+    assert links[5] == 11 and links[None] == 0
+
+
 def test_empty_tables(spark):
     none = table(spark, ["x"]).where("doc_id < 0")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
