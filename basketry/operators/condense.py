@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from basketry.functions.itemsets import drop_one_subsets, proper_splits
 from basketry.functions.thresholds import support_count
 from basketry.operators.levelwise import Limits, compressed, count_itemsets
-from basketry.session import materialize, release, small_side
+from basketry.session import materialize, small_side
 
 
 def maximal_itemsets(itemsets: DataFrame) -> DataFrame:
@@ -67,10 +67,11 @@ def top_k_itemsets(baskets: DataFrame, *, k: int = 20, min_size: int = 2, items:
                    start_support: float = 0.01) -> DataFrame:
     """The ``k`` itemsets of at least ``min_size`` items held by the most baskets.
 
-    Ties are broken by itemset ascending (item by item, a prefix first). The
-    count threshold starts at ``start_support`` of the baskets and is halved
-    until at least ``k`` itemsets reach it (or it is 1); those then contain the
-    top ``k``, since no itemset outside reaches the ``k``-th count.
+    Ties are broken by itemset ascending (item by item, a prefix first). Longer
+    itemsets are mined once, with the count of the ``k``-th commonest itemset of
+    exactly ``min_size`` items as threshold: no itemset below it can be among the
+    top ``k``. That count is looked for from ``start_support`` of the baskets
+    downwards, among itemsets of that size only.
     Returns ``(rank, itemset, freq)``.
     """
     if k < 1:
@@ -78,12 +79,15 @@ def top_k_itemsets(baskets: DataFrame, *, k: int = 20, min_size: int = 2, items:
     weighted, n = compressed(baskets, items)
     threshold = support_count(max(n, 1), start_support)
     while True:
-        found = materialize(count_itemsets(None, Limits(threshold), weighted=weighted)
-                            .where(F.size("itemset") >= min_size))
-        if found.count() >= k or threshold <= 1:
+        shortest = (count_itemsets(None, Limits(threshold), max_len=min_size, weighted=weighted)
+                    .where(F.size("itemset") == min_size))
+        commonest = [r["freq"] for r in shortest.select("freq").orderBy(F.desc("freq")).limit(k).collect()]
+        if len(commonest) == k:
+            threshold = commonest[-1]
+        if len(commonest) == k or threshold <= 1:
             break
-        release(found)
         threshold = max(1, threshold // 2)
+    found = count_itemsets(None, Limits(threshold), weighted=weighted).where(F.size("itemset") >= min_size)
     top = found.orderBy(F.desc("freq"), F.asc("itemset")).limit(k)
     order = Window.orderBy(F.desc("freq"), F.asc("itemset"))
     return top.select(F.row_number().over(order).cast("int").alias("rank"), "itemset", "freq")
