@@ -168,6 +168,20 @@ def test_quality_counts(docs, texts):
         assert (got[k]["n_words"], got[k]["word_chars"], got[k]["n_repeat_words"]) == (len(words), sum(map(len, words)), len(repeated))
 
 
+def test_quality_rejects_texts_without_the_words_of_their_language(spark):
+    rng = random.Random(5)
+
+    def text(lang, n, share=0.4):
+        common = quality.COMMON_WORDS.get(lang, [])
+        return " ".join(rng.choice(common) if rng.random() < share else "".join(rng.choices("aeinrst", k=6)) for _ in range(n))
+
+    made = [(lang, text(lang, n)) for lang in ("en", "de", "fr", "es") for n in (60, 120, 400) for _ in range(20)]
+    odd = [("en", text("de", 120)), ("es", text("fr", 120)), ("fr", text("es", 400)), ("de", text("none", 120, 0)), ("en", text("none", 400, 0))]
+    rows = [(k, t, lang) for k, (lang, t) in enumerate(made + odd)]
+    got = {r["doc_id"]: r["kept"] for r in quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert [k for k, kept in sorted(got.items()) if not kept] == list(range(len(made), len(rows)))
+
+
 def test_toxic_sentences_are_learned_from_document_labels(spark):
     rng = random.Random(3)
     made = [". ".join(prose(40 * k + s, 8) + (" vilewordish" + rng.choice("abc") if k % 4 == 0 and s == k % 3 else "") for s in range(3)) for k in range(240)]
