@@ -20,9 +20,13 @@ from basketry.llm.cluster import ship_package
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A | re.I)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
-# Other words that announce a credential; their values are judged by the cost of guessing them.
-CONTEXT = re.compile(r"""(?<![A-Za-z])(pwd|pass|passphrase|passcode|credentials?|auth|authorization|private_?key|access_?key)"""
-                     r"""["']?\x20*[:=]\x20*["']?([^\s"'<>]{6,})""", re.A | re.I)
+# Words that announce a credential, whose value is judged by the cost of guessing it. The name of an authorization scheme
+# may stand before the value. Such a name is no value itself, and neither is another announcing word.
+ANNOUNCE = (r"(?:password|passwd|secret|token|api_?key|(?<![A-Za-z])(?:pwd|pass|passphrase|passcode|credentials?|auth|authorization|"
+            r"private_?key|access_?key))")
+SCHEME = "(?:Bearer|Basic|Token|ApiKey|Negotiate)"
+CONTEXT = re.compile(rf"""{ANNOUNCE}["']?\x20*[:=]\x20*["']?(?:{SCHEME}\x20+["']?)?+"""
+                     rf"""(?!(?:{ANNOUNCE}|{SCHEME}|Digest)[:=]?(?![^\s"'<>]))([^\s"'<>]{{6,}})""", re.A | re.I)
 # Common parts of passwords, commonest first.
 COMMON = ("password", "admin", "welcome", "letmein", "dragon", "master", "monkey", "login", "princess", "sunshine",
           "football", "baseball", "iloveyou", "shadow", "superman", "michael", "secret", "changeme", "default", "guest",
@@ -62,12 +66,17 @@ def guess_cost(value: str) -> float:
 
 
 def find_secrets(text: str, cost_limit: float = COST_LIMIT) -> tuple[list[tuple[int, int, str]], list[tuple[int, int, str]]]:
-    """``(start, end, kind)`` of the fixed formats, and of other values that are costly to guess."""
+    """``(start, end, kind)`` of the fixed formats, and of values that are costly to guess and that no fixed span covers whole."""
     found = [(m.start(), 0, m.end(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
     found += [(m.start(), 1, m.end(), "access") for m in ACCESS.finditer(text) if len(m[0]) >= 16]
     found += [(m.start(), 2, m.end(), "hex") for m in HEX.finditer(text)]
     fixed = [(start, end, kind) for start, _, end, kind in sorted(found)]
-    guessed = [(*m.span(2), "guess") for m in CONTEXT.finditer(text) if guess_cost(m[2]) >= cost_limit]
+    guessed = []
+    for m in CONTEXT.finditer(text):
+        start, end = m.span(1)
+        needed = start + len(m[1].rstrip(",;.)]}"))  # what closes a phrase need not be covered
+        if guess_cost(m[1]) >= cost_limit and not any(a <= start and needed <= b for a, b, _ in fixed):
+            guessed.append((start, end, "guess"))
     return fixed, guessed
 
 

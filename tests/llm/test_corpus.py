@@ -156,6 +156,16 @@ def test_secrets(spark):
     assert {k: re.sub(r":\d+", "", v) for k, v in got.items()} == {0: "assign", 1: "guess", 2: "access,hex", 3: ""}
 
 
+def test_secrets_after_any_announcing_word():
+    # No real credentials: all values are made up for the test.
+    for text, value in (("password: vK8#zq!2Lw", "vK8#zq!2Lw"), ("Authorization: Bearer q7Rk2mZx9TbV", "q7Rk2mZx9TbV"),
+                        ("db_secret='x!9Qf$7mLp2'", "x!9Qf$7mLp2"), ("token=abcdefgh#K9!vQ2z", "abcdefgh#K9!vQ2z"),
+                        ("token: password: vK8#zq!2Lw", "vK8#zq!2Lw"), ("auth: password=vK8#zq!2Lw", "password=vK8#zq!2Lw")):
+        assert [text[start:end] for start, end, _ in secrets.find_secrets(text)[1]] == [value]
+    assert secrets.find_secrets("api_key: q7Rk2mZx9TbV") == ([(0, 21, "assign")], [])
+    assert secrets.find_secrets("password: password1, Authorization: Negotiate") == ([(0, 19, "assign")], [])
+
+
 def test_quality_counts(docs, texts):
     got = {r["doc_id"]: r for r in quality.judge(docs).collect()}
     assert len(got) == len(texts) and got[0]["n_words"] == 0 and got[0]["base_failed"]
