@@ -3,7 +3,8 @@
 Addresses and numbers are found by their format. A word can reveal them too, if it
 hardly occurs without one and the same address or number close by. How strongly it
 does is estimated from the whole corpus: the share of the word's texts in which it
-stands beside that entity, against the share of texts with the entity at all. Words
+stands beside that entity, against the share of texts with the entity at all. Neither a
+frequent entity nor a small corpus makes a word that always tells it count for less. Words
 above the thresholds are masked like the entity, wherever they stand.
 """
 
@@ -54,14 +55,15 @@ def entities(text: Column) -> Column:
 
 
 def revealing_words(texts: DataFrame, found: DataFrame, *, window: int = 100, min_texts: int = 5, min_share: float = 0.5,
-                    min_bits: float = 8.0) -> DataFrame:
-    """``(word, kind, bits)``: words that reveal an entity.
+                    min_evidence: float = 20.0) -> DataFrame:
+    """``(word, kind, evidence)``: words that reveal an entity.
 
     ``texts`` has the distinct texts (``text``), ``found`` those with entities and
     their ``entities``. Words within ``window`` characters of an entity count as beside it. A
-    word reveals the entity if it stands beside it in ``min_texts`` texts, which are at
-    least ``min_share`` of all texts with the word, and if seeing the word makes the
-    entity likelier by ``min_bits`` powers of two.
+    word reveals the entity if it stands beside it in ``min_texts`` texts, if seeing the
+    word removes at least ``min_share`` of the doubt whether the entity is there, and if
+    chance alone would bring them together as often in less than one of two to the power of
+    ``min_evidence`` cases (Chernoff's bound for the entity's share of all texts).
     """
     near = lambda e: F.concat_ws(" ", F.substring(F.col("text"), F.greatest(F.lit(1), e["start"] + 1 - window), F.least(F.lit(window), e["start"])),
                                  F.substring(F.col("text"), e["end"] + 1, F.lit(window)))
@@ -76,10 +78,14 @@ def revealing_words(texts: DataFrame, found: DataFrame, *, window: int = 100, mi
     seen = (texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), WORD_BREAK))).alias("word"))
             .groupBy("word").agg(F.count("*").alias("with_word")))
     total = texts.agg(F.count("*").alias("total"))  # one row
-    bits = F.log2(F.col("both") / F.col("with_word") / (F.col("with_entity") / F.col("total")))
-    return (together.join(seen, "word").crossJoin(F.broadcast(total)).withColumn("bits", bits)
-            .where((F.col("both") >= min_share * F.col("with_word")) & (F.col("bits") >= min_bits))
-            .groupBy("word").agg(F.min("kind").alias("kind"), F.max("bits").alias("bits")))
+    share, base = F.least(F.lit(1.0), F.col("both") / F.col("with_word")), F.col("with_entity") / F.col("total")
+    apart = F.when((F.col("share") < 1) & (F.col("base") < 1), (1 - F.col("share")) * F.log2((1 - F.col("share")) / (1 - F.col("base"))))
+    evidence = F.col("with_word") * (F.col("share") * F.log2(F.col("share") / F.col("base")) + F.coalesce(apart, F.lit(0.0)))
+    return (together.join(seen, "word").crossJoin(F.broadcast(total)).withColumns({"share": share, "base": base})
+            .withColumn("evidence", evidence)
+            .where((F.col("share") > F.col("base")) & (F.col("share") - F.col("base") >= min_share * (1 - F.col("base")))
+                   & (F.col("evidence") >= min_evidence))
+            .groupBy("word").agg(F.min("kind").alias("kind"), F.max("evidence").alias("evidence")))
 
 
 def find_personal_data(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", **thresholds) -> DataFrame:

@@ -137,12 +137,20 @@ def test_personal_data_and_revealing_words(spark, docs):
     got = {r["doc_id"]: r for r in personal_data.personal_data_report(docs).collect()}
     assert got[14]["spans"] == "email:5:20,ip:43:51,card:56:75,phone:24:41" and got[0]["spans"] == got[1]["spans"] == ""
     told = [f"{prose(k, 30)} zanzibar write to boss@firm.example" for k in range(8)] + [prose(k, 30) for k in range(100, 2100)]
-    found = personal_data.find_personal_data(table(spark, told + ["Only Zanzibar here"]), min_bits=7.0)
+    found = personal_data.find_personal_data(table(spark, told + ["Only Zanzibar here"]))
     masked = {r["doc_id"]: r["text"] for r in personal_data.mask(found).collect()}
     assert masked[0].endswith("[EMAIL]") and "zanzibar" not in masked[0] and masked[len(told)] == "Only  here"
     assert masked[20] == told[20]
 
 
+def test_words_reveal_frequent_entities_and_in_small_corpora(spark):
+    hot = [f"{prose(k, 30)} zanzibar write to boss@firm.example" if k % 3 == 0 else prose(k, 30) for k in range(300)]
+    rare = [f"{prose(k, 30)} timbuktu write to aide@firm.example" for k in range(1000, 1006)]
+    plain = [prose(k, 30) + " write to us" for k in range(2000, 2200)]
+    found = personal_data.find_personal_data(table(spark, hot + rare + plain)).collect()
+    assert Counter(w["value"] for r in found for w in r["words"]) == {"zanzibar": 100, "timbuktu": 6}
+
+
 def test_license_notices(spark):
     made = ["Some words.\nLicensed under the Apache License, Version 2.0.", "licensed under the MIT license", "The license of the poet.", None, ""]
     got = {r["doc_id"]: r["license"] for r in licenses.scan_licenses(table(spark, made)).collect()}
