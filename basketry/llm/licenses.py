@@ -12,29 +12,61 @@ from pyspark.sql import functions as F
 
 from basketry.llm.arrays import let
 
-# The sentences by which works name their licence.
+# The sentences by which works name their licence, and whole sentences of each licence's text that others do not share.
 TEMPLATES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
                    "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
-                   "compliance with the License."],
+                   "compliance with the License.",
+                   "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+                   "Subject to the terms and conditions of this License, each Contributor hereby grants to You a perpetual, "
+                   "worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright license to reproduce, prepare "
+                   "Derivative Works of, publicly display, publicly perform, sublicense, and distribute the Work and such "
+                   "Derivative Works in Source or Object form."],
     "MIT": ["Released under the MIT License.", "Licensed under the MIT License.",
             "This software is released under the MIT License.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-            "documentation files (the \"Software\"), to deal in the Software without restriction."],
+            "documentation files (the \"Software\"), to deal in the Software without restriction.",
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+            "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
+            "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
+            "permit persons to whom the Software is furnished to do so, subject to the following conditions:",
+            "The above copyright notice and this permission notice shall be included in all copies or substantial portions of "
+            "the Software."],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License.",
+                     "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+                     "that the following conditions are met:",
+                     "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+                     "following disclaimer.",
+                     "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+                     "following disclaimer in the documentation and/or other materials provided with the distribution."],
     "BSD-3-Clause": ["Licensed under the BSD 3-Clause License.",
-                     "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."],
+                     "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
+                     "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+                     "promote products derived from this software without specific prior written permission."],
     "GPL-3.0": ["Licensed under the GNU General Public License, version 3.",
                 "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
                 "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-                "option) any later version."],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+                "option) any later version.",
+                "GNU General Public License Version 3, 29 June 2007",
+                "The GNU General Public License is a free, copyleft license for software and other kinds of works."],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+                "Mozilla Public License Version 2.0",
+                "If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.",
-                  "This work is licensed under a Creative Commons Attribution 4.0 International License."],
+                  "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+                  "By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions "
+                  "of this Creative Commons Attribution 4.0 International Public License (\"Public License\")."],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
+                     "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+                     "By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions "
+                     "of this Creative Commons Attribution-ShareAlike 4.0 International Public License (\"Public License\")."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+                     "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+                     "By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions "
+                     "of this Creative Commons Attribution-NonCommercial 4.0 International Public License (\"Public License\")."],
 }
+# Licences whose text is that of another one and more.
+EXTENDED = {"BSD-2-Clause": "BSD-3-Clause"}
 
 
 def word_pairs(text: Column) -> Column:
@@ -52,27 +84,38 @@ def scan_licenses(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
     ``notices`` lists each passage that is like a template: ``likeness``,
     ``license`` and the ``passage``, the best first, then by name and passage. A
     passage counts for the template that it is most like; of equal ones for the
-    later name. NULL and empty texts have none; every row gives a row.
+    later name. Where a text also has what only the longer licence of ``EXTENDED`` says,
+    the passages that both share count for that one. NULL and empty texts have none; every row gives a row.
     """
     spark = docs.sparkSession
     rows = [(name, sentence) for name, sentences in sorted(templates.items()) for sentence in sentences]
     known = [(r["name"], r["pairs"]) for r in spark.createDataFrame(rows, "name string, sentence string")
              .select("name", word_pairs(F.col("sentence")).alias("pairs")).collect()]
-    every = F.array(*(F.lit(p) for p in sorted({p for _, pairs in known for p in pairs})))
     ratio = min_likeness / (2 - min_likeness)  # the least ratio of sizes that can reach the likeness
+    # A passage that reaches it also has at least this share of the template's pairs. So it has one of any set of pairs that is
+    # larger than the rest; the longest pairs are taken, as they are the rarest.
+    telling = {p for _, pairs in known for p in sorted(pairs, key=len, reverse=True)[:int(len(pairs) * (1 - ratio) + 1e-9) + 1]}
+    rare = F.array(*map(F.lit, sorted(telling)))
 
     def best(pairs: Column) -> Column:
         def likeness(name: str, template: list[str]) -> Column:
             n, size = len(template), F.size(pairs)
             alike = 2.0 * F.size(F.array_intersect(pairs, F.array(*map(F.lit, template)))) / (size + n)
             return F.struct(F.when((size >= ratio * n) & (size * ratio <= n), alike).alias("likeness"), F.lit(name).alias("license"))
-        return F.when(F.arrays_overlap(pairs, every), F.array_max(F.array(*(likeness(*t) for t in known))))
+        return F.when(F.arrays_overlap(pairs, rare), F.array_max(F.array(*(likeness(*t) for t in known))))
 
     body = F.coalesce(F.col(text), F.lit(""))
-    sentences = F.split(body, "(?<=[.!?])\\s+|\\n\\s*\\n")
+    sentences = F.split(body, "(?<=[.!?])\\s+|\\n[^\\p{L}\\p{N}\\n]*\\n")  # also at empty lines of a comment
     passages = F.array_distinct(F.concat(sentences, F.split(body, "\\n")))
     judged = F.transform(passages, lambda p: let(word_pairs(p), best).withField("passage", p))
-    notices = F.sort_array(F.filter(judged, lambda n: n["likeness"] >= min_likeness), asc=False)
+
+    def named(found: Column) -> Column:
+        for short, longer in EXTENDED.items():
+            found = let(found, lambda every: F.when(F.exists(every, lambda n: n["license"] == longer), F.transform(every, lambda n: n.withField(
+                "license", F.when(n["license"] == short, longer).otherwise(n["license"])))).otherwise(every))
+        return found
+
+    notices = F.sort_array(named(F.filter(judged, lambda n: n["likeness"] >= min_likeness)), asc=False)
     return (docs.select(F.col(doc_id).cast("long").alias("doc_id"), notices.alias("notices"))
             .select("doc_id", F.size("notices").cast("long").alias("n_notices"), F.get("notices", F.lit(0))["license"].alias("license"),
                     F.get("notices", F.lit(0))["likeness"].alias("likeness"), "notices"))

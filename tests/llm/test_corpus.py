@@ -157,6 +157,42 @@ def test_license_notices(spark):
     assert got == {0: "Apache-2.0", 1: "MIT", 2: None, 3: None, 4: None}
 
 
+def test_license_texts(spark):
+    mit = """MIT License
+
+Copyright (c) 2020 A. Writer
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+"""
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+"""
+    third = """
+3. Neither the name of Example Inc. nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+    made = {mit: "MIT", " ".join(mit.split()[6:]): "MIT", "\n".join(" * " + line for line in mit.split("\n")): "MIT", bsd: "BSD-2-Clause",
+            bsd + third: "BSD-3-Clause"}
+    public = "By exercising the Licensed Rights (defined below), You accept and agree to be bound by\nthe terms and conditions of this " \
+             "Creative Commons {} 4.0 International Public\nLicense (\"Public License\")."
+    made |= {public.format("Attribution"): "CC-BY-4.0", public.format("Attribution-ShareAlike"): "CC-BY-SA-4.0",
+             public.format("Attribution-NonCommercial"): "CC-BY-NC-4.0",
+             "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright": "GPL-3.0",
+             "Mozilla Public License Version 2.0\n==================================\n\n1. Definitions": "MPL-2.0",
+             "      Apache License\n   Version 2.0, January 2004\n  http://www.apache.org/licenses/\n\n   TERMS": "Apache-2.0"}
+    got = {r["doc_id"]: r["license"] for r in licenses.scan_licenses(table(spark, list(made))).collect()}
+    assert got == dict(enumerate(made.values()))
+
+
 def test_secrets(spark):
     assert secrets.guess_cost("password1") < 3 < secrets.guess_cost("qwertyuiop2012aaaaaa") < 8 < secrets.guess_cost("vK8#zq!2Lw")
     made = ['Token = "abcdefgh12"', "pwd: vK8#zq!2Lw and pwd: password1", "AKIA" + "B" * 12 + " " + "a1" * 16, None]  # no real credentials
