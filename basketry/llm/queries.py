@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from basketry.llm import exact_dedup, licenses, mixing, near_duplicates, packing, personal_data, quality, secrets, token_files, toxicity
+from basketry.llm import (clustering, exact_dedup, licenses, mixing, near_duplicates, neighbour_search, packing, personal_data, quality,
+                          secrets, token_files, toxicity, whitening)
 from basketry.sources.tables import read_table
 
 # Shares of the training tokens by language.
@@ -67,3 +69,18 @@ def near_duplicate_classes(spark: SparkSession, tables: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's quality counts, and whether it is fit for training."""
     return quality.judge(read_table(spark, tables, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The embedding vectors along their four strongest directions, free of correlation and with variance 1."""
+    return whitening.whitening_report(read_table(spark, tables, "embeddings"))
+
+
+def vector_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Each embedding vector's cluster of 16, and how tight the clusters are."""
+    return clustering.clustering_report(read_table(spark, tables, "embeddings"))
+
+
+def similar_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """For one in twenty embedding vectors, the 20 most similar ones of all."""
+    return neighbour_search.nearest_neighbours(read_table(spark, tables, "embeddings"), F.col("vec_id") % 20 == 0)
