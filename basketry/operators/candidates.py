@@ -20,9 +20,13 @@ from basketry.functions.thresholds import resolve_min_count, support_count, supp
 from basketry.operators.levelwise import (
     Limits, candidates_from, compress, compressed, count_itemsets, group_sizes, item_counts,
 )
+from basketry.operators.patterns import frequent_patterns
 from basketry.operators.ranking import global_position
 from basketry.session import cut_lineage, materialize, release, small_side
 
+# Itemsets of up to this many items are counted level by level; a search for longer ones is FP-Growth's.
+SHORT_ITEMSETS = 3
+
 
 def basket_count(baskets: DataFrame, items: str = "items") -> int:
     """``N``: the number of baskets, empty ones included, NULL ones not."""
@@ -172,6 +176,15 @@ def chunk_of(key: str, num_chunks: int, dtype: str) -> F.Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(num_chunks)).cast("int")
 
 
+def chunked_baskets(baskets: DataFrame, num_chunks: int, *, chunk=None, key: str = "basket_id", items: str = "items") -> DataFrame:
+    """Baskets ``(chunk_id, key, items)`` with the chunk that each belongs to."""
+    if num_chunks < 1:
+        raise ValueError("num_chunks must be at least 1")
+    if chunk is None:
+        chunk = chunk_of(key, num_chunks, dict(baskets.dtypes)[key])
+    return baskets.select(chunk.alias("chunk_id"), key, items)
+
+
 def partition_candidates(baskets: DataFrame, *, num_chunks: int, min_support: float | None = None,
                          min_count: int | None = None, chunk=None, key: str = "basket_id",
                          items: str = "items", max_len: int | None = None) -> DataFrame:
@@ -180,21 +193,22 @@ def partition_candidates(baskets: DataFrame, *, num_chunks: int, min_support: fl
     Returns ``(chunk_id, itemset, local_freq)``. Any itemset held by
     ``min_count`` baskets overall reaches the local threshold in some chunk, so
     the union of the chunk results is a complete candidate list. All chunks are
-    mined together, each as a group of the same distributed jobs.
+    mined in one run of FP-Growth over items that carry their chunk.
     """
-    if num_chunks < 1:
-        raise ValueError("num_chunks must be at least 1")
-    n = basket_count(baskets, items)
-    minc = resolve_min_count(n, min_support, min_count)
-    local_min = -(-minc // num_chunks)
-    if chunk is None:
-        chunk = chunk_of(key, num_chunks, dict(baskets.dtypes)[key])
-    chunked = baskets.select(chunk.alias("chunk_id"), key, items)
-    found = count_itemsets(chunked, Limits(local_min), group_cols=["chunk_id"], items=items,
-                           max_len=max_len)
+    chunked = chunked_baskets(baskets, num_chunks, chunk=chunk, key=key, items=items)
+    minc = resolve_min_count(basket_count(baskets, items) if min_count is None else 0, min_support, min_count)
+    found = _grouped_patterns(chunked, -(-minc // num_chunks), "chunk_id", items, max_len)
     return found.select("chunk_id", "itemset", F.col("freq").alias("local_freq"))
 
 
+def _grouped_patterns(baskets: DataFrame, min_count: int, group: str, items: str, max_len: int | None) -> DataFrame:
+    """Frequent itemsets of each group, by the method that suits ``max_len``."""
+    if max_len is not None and max_len <= SHORT_ITEMSETS:
+        return count_itemsets(baskets, Limits(min_count), group_cols=[group], items=items, max_len=max_len)
+    found = frequent_patterns(baskets, min_count, items=items, group=group)
+    return found if max_len is None else found.where(F.size("itemset") <= max_len)
+
+
 def sample_threshold(n: int, s: float, r: float, p: float) -> int:
     """``max(1, ceil(N * s * r * p))``, multiplied in that order."""
     if not 0 < r <= 1:
@@ -213,7 +227,7 @@ def sample_candidates(baskets: DataFrame, *, p: float, n_p: int, seed: int, min_
     n = basket_count(baskets, items)
     t = sample_threshold(n, min_support, relax, p)
     sampled = sample_baskets(baskets.select(key, items), p=p, n_p=n_p, seed=seed, key=key)
-    found = count_itemsets(sampled, Limits(t), group_cols=["sample_id"], items=items, max_len=max_len)
+    found = _grouped_patterns(sampled, t, "sample_id", items, max_len)
     return found.select("sample_id", "itemset", F.col("freq").alias("sample_freq"))
 
 

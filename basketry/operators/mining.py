@@ -8,22 +8,25 @@ gives a subset with the same counts.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from decimal import Decimal, localcontext
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.itemsets import item_set
 from basketry.functions.thresholds import check_max_len, resolve_min_count
 from basketry.operators.candidates import (
-    _bounds_from_sizes, _empty_itemsets, basket_count, count_support, merge_candidates,
+    SHORT_ITEMSETS, _bounds_from_sizes, _empty_itemsets, basket_count, chunked_baskets, merge_candidates,
     partition_candidates, sample_candidates, sample_threshold,
 )
-from basketry.operators.levelwise import Limits, compress, compressed, count_itemsets, group_sizes
-from basketry.session import cut_lineage, materialize, small_side
+from basketry.operators.containment import count_holding
+from basketry.operators.levelwise import Limits, compress, compressed, count_itemsets, decode, group_sizes
+from basketry.operators.patterns import frequent_patterns
+from basketry.session import is_stored, materialize, small_side, stored
 
 METHODS = ("levelwise", "mllib")
-SHORT_ITEMSETS = 3
 
 
 def _within_band(baskets: DataFrame, minc: int, upper: float, items: str) -> DataFrame:
@@ -52,16 +55,16 @@ def fp_growth(baskets: DataFrame, *, min_support: float | None = None, min_count
     if method not in METHODS:
         raise ValueError(f"method must be one of {METHODS}")
     if method == "mllib":
+        if not is_stored(baskets):
+            baskets = materialize(baskets.select(items))
         n = basket_count(baskets, items)
         minc = resolve_min_count(n, min_support, min_count)
         if minc > n:
             return _empty_itemsets(baskets, items)
         if max_support is not None:
             baskets = materialize(_within_band(baskets, minc, n * float(max_support), items))
-            n = baskets.count()
-            if minc > n:
-                return _empty_itemsets(baskets, items)
-        return _mllib_fp_growth(baskets, minc, n, items, max_len, num_partitions)
+        found = frequent_patterns(baskets, minc, items=items, num_partitions=num_partitions)
+        return found if max_len is None else found.where(F.size("itemset") <= max_len)
     weighted, n = compressed(baskets, items)
     minc = resolve_min_count(n, min_support, min_count)
     if minc > n:
@@ -70,22 +73,6 @@ def fp_growth(baskets: DataFrame, *, min_support: float | None = None, min_count
     return count_itemsets(None, Limits(minc, upper), max_len=max_len, weighted=weighted)
 
 
-def _mllib_fp_growth(baskets: DataFrame, minc: int, n: int, items: str, max_len: int | None,
-                     num_partitions: int | None) -> DataFrame:
-    from pyspark.ml.fpm import FPGrowth
-
-    data = baskets.select(item_set(items).alias("items")).where(F.col("items").isNotNull())
-    # FPGrowth keeps counts >= ceil(minSupport * rows); half a basket below the
-    # wanted count makes that ceiling land exactly on it.
-    fpg = FPGrowth(itemsCol="items", minSupport=(minc - 0.5) / n, minConfidence=1.0)
-    if num_partitions:
-        fpg = fpg.setNumPartitions(num_partitions)
-    found = fpg.fit(data).freqItemsets.select(F.sort_array("items").alias("itemset"), "freq")
-    if max_len is not None:
-        found = found.where(F.size("itemset") <= max_len)
-    return found
-
-
 def apriori(baskets: DataFrame, *, min_support: float | None = None, min_count: int | None = None,
             steps: int = 0, items: str = "items") -> DataFrame:
     """Level-by-level mining until a level is empty or ``steps`` levels are done.
@@ -111,16 +98,93 @@ def small_itemsets(baskets: DataFrame, *, min_support: float | None = None,
 def son(baskets: DataFrame, *, num_chunks: int, min_support: float | None = None,
         min_count: int | None = None, chunk=None, key: str = "basket_id",
         items: str = "items", max_len: int | None = None) -> DataFrame:
-    """Exact two-pass mining: chunk-local candidates, then one global count."""
-    n = basket_count(baskets, items)
+    """Exact two-pass mining: every chunk is mined on its own, then counts are completed.
+
+    An itemset frequent in every chunk already has its exact count, the sum of the
+    chunks' counts. Any other one is counted only in the chunks where it was not
+    frequent, and only if it could still reach the threshold there.
+    """
+    base = baskets if is_stored(baskets) else materialize(baskets.select(key, items))
+    n = basket_count(base, items)
     minc = resolve_min_count(n, min_support, min_count)
     if minc > n:
         return _empty_itemsets(baskets, items)
-    base = materialize(baskets.select(key, items))
-    local = partition_candidates(base, num_chunks=num_chunks, min_count=minc, chunk=chunk, key=key,
-                                 items=items, max_len=max_len)
-    cands = materialize(merge_candidates(local, max_len=max_len))
-    return count_support(base, cands, min_count=minc, items=items)
+    chunked, codes = _frequent_codes(chunked_baskets(base, num_chunks, chunk=chunk, key=key, items=items), minc, items)
+    local = partition_candidates(chunked, num_chunks=num_chunks, min_count=minc, chunk=F.col("chunk_id"), key="_basket",
+                                 max_len=max_len)
+    chunks = [r[0] for r in chunked.select("chunk_id").distinct().collect()]
+    most = -(-minc // num_chunks) - 1  # what a chunk can hold of an itemset that it did not report
+    everywhere = F.array(*map(F.lit, chunks)).cast(f"array<{dict(chunked.dtypes)['chunk_id']}>")
+    sums = materialize(local.groupBy("itemset").agg(F.sum("local_freq").alias("known"), F.collect_set("chunk_id").alias("seen"))
+                       .withColumn("missing", F.array_except(everywhere, "seen"))
+                       .where(F.col("known") + most * F.size("missing") >= minc))
+    rest = count_holding(chunked, sums.select("itemset", F.explode("missing").alias("chunk_id")), group_cols=["chunk_id"])
+    found = (sums.select("itemset", F.col("known").alias("freq")).unionByName(rest.select("itemset", "freq"))
+             .groupBy("itemset").agg(F.sum("freq").alias("freq")).where(F.col("freq") >= minc))
+    return decode(found, codes, (), codes.count())
+
+
+def _frequent_codes(chunked: DataFrame, minc: int, items: str) -> tuple[DataFrame, DataFrame]:
+    """``(chunk_id, _basket, items)`` with the codes of the items that ``minc`` baskets hold, and ``(item, code)``."""
+    # The ids are given before the items are exploded, so that a basket keeps its id.
+    rows = (chunked.select("chunk_id", F.monotonically_increasing_id().alias("_basket"), item_set(items).alias("items"))
+            .select("chunk_id", "_basket", F.explode("items").alias("item")))
+    # At most (items of all baskets / minc) items are frequent, which bounds the numbering window.
+    codes, n_codes = stored(rows.groupBy("item").count().where(F.col("count") >= minc)
+                            .select("item", (F.row_number().over(Window.orderBy("item")) - 1).alias("code")))
+    coded = (rows.join(small_side(codes, n_codes), "item").groupBy("chunk_id", "_basket").agg(F.collect_list("code").alias("items")))
+    return materialize(coded), codes
+
+
+def approx_itemsets(baskets: DataFrame, *, min_support: float, eps: float, num_chunks: int = 64, least: int = 25,
+                    key: str = "basket_id", items: str = "items") -> DataFrame:
+    """Frequent itemsets from one pass over chunks: ``(itemset, est_freq)``.
+
+    ``est_freq`` is at most ``eps * N`` below the true count ``f`` and never above
+    it. Every itemset with ``f >= min_support * N`` is listed, and none with ``f <
+    (min_support - eps) * N``. Chunks are mined on their own and their counts added up: of
+    an itemset that a chunk does not report, it holds at most ``eps * N / num_chunks``, however
+    uneven the chunks are. No second pass over the baskets follows.
+
+    There are fewer chunks where that number would fall under ``least``, since almost every set
+    of items is that frequent somewhere; if even one chunk is too many, counts are exact.
+    """
+    if not 0 < eps < min_support:
+        raise ValueError("eps must be positive and below min_support")
+    base = baskets if is_stored(baskets) else materialize(baskets.select(key, items))
+    n = basket_count(base, items)
+    chunks = min(num_chunks, int(eps * n) // least)
+    if chunks < 1:
+        return fp_growth(base, min_support=min_support, items=items).withColumnRenamed("freq", "est_freq")
+    local = int(eps * n / chunks) + 1
+    found = frequent_patterns(chunked_baskets(base, chunks, key=key, items=items), local, items=items, group="chunk_id")
+    return (found.groupBy("itemset").agg(F.sum("freq").alias("est_freq"))
+            .where(F.col("est_freq") >= F.lit((min_support - eps) * n)))
+
+
+def weighted_itemsets(baskets: DataFrame, *, min_share: Decimal, weight: str = "weight", items: str = "items") -> DataFrame:
+    """Itemsets whose baskets hold at least ``min_share`` of all weight: ``(itemset, cases, total, share)``.
+
+    ``weight`` is a decimal column; weights add up exactly to ``total``, and ``cases`` is the number of
+    baskets. Only the search follows the weight: an itemset's subsets weigh at least as much as it does.
+    """
+    digits = baskets.schema[weight].dataType.scale
+    n, heavy = baskets.agg(F.count("*"), F.sum(weight)).first()
+    if not n or not heavy:
+        return _empty_itemsets(baskets, items).select("itemset", F.col("freq").alias("cases"), F.lit(None).cast("double").alias("total"),
+                                                      F.lit(None).cast("double").alias("share"))
+    # One whole number carries both sums: the weight in units of the last digit, times a number above n, plus 1 for the basket.
+    unit, room = 10 ** digits, 10 ** len(str(n))
+    with localcontext(prec=76):
+        least = math.ceil(heavy * unit * min_share) * room
+        kind = "bigint" if heavy * unit * room + n < 2 ** 63 else "decimal(38,0)"
+    both = F.col(weight).cast(f"decimal(38,{digits})") * F.lit(unit)
+    weighted = materialize(baskets.select(item_set(items).alias("items"), (both.cast(kind) * F.lit(room) + 1).cast(kind).alias("w"))
+                           .groupBy("items").agg(F.sum("w").cast(kind).alias("w")))
+    found = count_itemsets(None, Limits(least if kind == "bigint" else Decimal(least)), weighted=weighted)
+    total = F.floor(F.col("freq") / room) if kind != "bigint" else F.expr(f"freq div {room}")
+    return (found.select("itemset", (F.col("freq") % room).cast("long").alias("cases"), (total.cast("double") / unit).alias("total"))
+            .withColumn("share", F.col("total") / F.lit(float(heavy))))
 
 
 def sampled_mining(baskets: DataFrame, *, p: float, n_p: int, min_support: float, relax: float,
@@ -140,7 +204,7 @@ def sampled_mining(baskets: DataFrame, *, p: float, n_p: int, min_support: float
     found = sample_candidates(base, p=p, n_p=n_p, seed=seed, min_support=min_support, relax=relax,
                               key=key, items=items, max_len=max_len)
     cands = materialize(merge_candidates(found, max_len=max_len))
-    return count_support(base, cands, min_count=minc, items=items)
+    return count_holding(base, cands, items=items).where(F.col("freq") >= minc)
 
 
 def grouped_itemsets(baskets: DataFrame, group_cols: Sequence[str], *, min_support: float,

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from basketry.operators import mining, profile, sketches
 from basketry.session import materialize
 from basketry.sources import sinks
-from basketry.sources.basket_text import parse_baskets, quarantine, read_baskets as read_basket_text
+from basketry.sources.basket_text import (
+    parse_baskets, parse_word_baskets, quarantine, read_baskets as read_basket_text, read_word_baskets,
+)
 from basketry.sources.tables import read_table
 
 SAMPLING = dict(p=0.2, n_p=3, seed=42, min_support=0.05, relax=0.8)
@@ -98,6 +100,20 @@ def run_fp_growth_job(spark: SparkSession, input_path: str, output_path: str, mi
     return found
 
 
+def word_itemsets_job(spark: SparkSession, tables_dir: str, *, min_support: float = 0.01) -> DataFrame:
+    """All frequent itemsets of the basket file at 1%, with each token taken as a word."""
+    return mining.fp_growth(parse_word_baskets(_lines(spark, tables_dir)), min_support=min_support)
+
+
+def run_word_itemsets_job(spark: SparkSession, input_path: str, output_path: str, min_support: float | None = None,
+                          partitions: int | None = None, *, min_count: int | None = None) -> DataFrame:
+    """Mine a file of baskets of words or codes; write ``([a, b], freq)`` lines."""
+    found = materialize(mining.fp_growth(read_word_baskets(spark, input_path, partitions), min_support=min_support,
+                                         min_count=min_count))
+    sinks.write_itemsets(found, output_path, "list")
+    return found
+
+
 def fp_growth_band_job(spark: SparkSession, tables_dir: str, *, min_support: float = 0.005,
                        upper: float = 0.3, max_len: int = 3) -> DataFrame:
     """Itemsets of band items (0.5% to 30% of baskets), at most three items."""

@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 import os
 from collections.abc import Iterable
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -270,6 +271,26 @@ def severity_rules(spark: SparkSession, tables_dir: str, *, min_support: float =
                         "confidence", (F.col("confidence") / (F.col("f_y") / F.lit(float(n)))).alias("lift"))
 
 
+def case_weights(accidents: DataFrame) -> DataFrame:
+    """``(basket_id, weight)``: each case's survey weight in its latest release.
+
+    Weights are decimals above 0 with all their digits; a case whose latest weight is anything else has none.
+    """
+    latest = (accidents.groupBy(F.col(KEY).alias("basket_id"))
+              .agg(F.trim(F.max(F.struct("release_year", "weight"))["weight"]).alias("weight"))
+              .where(F.col("weight").rlike("^[0-9]+([.][0-9]+)?$")))
+    latest = materialize(latest)
+    digits = latest.agg(F.max(F.length(F.regexp_extract("weight", "[.]([0-9]+)$", 1)))).first()[0] or 0
+    return latest.select("basket_id", F.col("weight").cast(f"decimal(28,{min(digits, 18)})").alias("weight")).where(F.col("weight") > 0)
+
+
+def crash_national_estimates(spark: SparkSession, tables_dir: str, *, min_share: str = "0.5") -> DataFrame:
+    """Combinations of conditions in at least half of all crashes nationwide, estimated from the sampled cases' weights."""
+    weights = case_weights(read_table(spark, tables_dir, "crash_accident"))
+    baskets = materialize(assemble_baskets(spark, tables_dir).join(weights, "basket_id"))
+    return mining.weighted_itemsets(baskets, min_share=Decimal(min_share)).withColumnRenamed("total", "est_crashes")
+
+
 def crash_release_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cases filed late (first release after the crash year) or filed again later."""
     acc = read_table(spark, tables_dir, "crash_accident")

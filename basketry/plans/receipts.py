@@ -197,14 +197,8 @@ def receipt_itemsets(spark: SparkSession, tables_dir: str, *, min_support: float
 
 def approx_frequent_itemsets(spark: SparkSession, tables_dir: str, *, min_support: float = 0.01,
                              eps: float = 0.001) -> DataFrame:
-    """Frequent receipt itemsets with counts within ``eps * N``.
-
-    The distributed exact count already runs in one pass per level with
-    partial aggregation, so the counts returned are exact (error 0) and the
-    cut-off is ``min_support`` itself.
-    """
-    found = itemsets(_baskets(spark, tables_dir), min_support)
-    return found.select("itemset", F.col("freq").alias("est_freq"))
+    """Frequent receipt itemsets with counts at most ``eps * N`` too low, from one pass over chunks."""
+    return mining.approx_itemsets(_baskets(spark, tables_dir), min_support=min_support, eps=eps)
 
 
 def department_baskets(lines: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -289,6 +283,18 @@ def store_itemsets(spark: SparkSession, tables_dir: str, *, min_baskets: int = 2
                                    min_baskets=min_baskets)
 
 
+def store_itemsets_by_channel(spark: SparkSession, tables_dir: str, *, min_support: float = 0.05,
+                              max_len: int = 2) -> DataFrame:
+    """Per sales channel: products and pairs in at least 5% of its receipts.
+
+    A receipt belongs to every channel that one of its lines names.
+    """
+    lines = _lines(spark, tables_dir)
+    named = lines.where(F.col("channel").isNotNull()).select(F.col("receipt_id").alias("basket_id"), "channel").distinct()
+    return mining.grouped_itemsets(baskets_from_lines(lines).join(named, "basket_id"), ["channel"],
+                                   min_support=min_support, max_len=max_len)
+
+
 def _baskets_by_start(lines: DataFrame, period) -> DataFrame:
     """Receipt baskets tagged with ``period`` of the receipt's earliest line time."""
     starts = lines.groupBy(F.col("receipt_id").alias("basket_id")).agg(F.min("ts").alias("start"))
@@ -310,11 +316,16 @@ def _quarter_in(year: int):
     return quarter
 
 
+def quarterly_baskets(lines: DataFrame, year: int) -> DataFrame:
+    """Receipt baskets of one year with the ``quarter`` they began in."""
+    return (_baskets_by_start(lines, _quarter_in(year)).where(F.col("period").isNotNull())
+            .withColumnRenamed("period", "quarter"))
+
+
 def itemset_support_drift(spark: SparkSession, tables_dir: str, *, min_support: float = 0.01,
                           year: int = 2014) -> DataFrame:
     """Support of each itemset frequent in some quarter, for all four quarters."""
-    baskets = materialize(_baskets_by_start(_lines(spark, tables_dir), _quarter_in(year))
-                          .where(F.col("period").isNotNull()).withColumnRenamed("period", "quarter"))
+    baskets = materialize(quarterly_baskets(_lines(spark, tables_dir), year))
     tracked = materialize(mining.grouped_itemsets(baskets, ["quarter"], min_support=min_support)
                           .select("itemset").distinct())
     quarters = F.explode(F.array(*[F.lit(q) for q in (1, 2, 3, 4)])).alias("quarter")

@@ -29,6 +29,12 @@ def stored(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) ->
     return df, df.count()
 
 
+def is_stored(df: DataFrame) -> bool:
+    """Whether ``df`` itself is persisted."""
+    level = df.storageLevel
+    return level.useMemory or level.useDisk
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared folder the cluster names in ``spark.checkpoint.dir``, if any."""
     found = spark.sparkContext.getCheckpointDir()
