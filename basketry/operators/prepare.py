@@ -42,14 +42,15 @@ def drop_ignored_columns(table: DataFrame, ignored: Sequence[str], *, key: str =
 
 
 def itemize(table: DataFrame, table_name: str, ignored: Sequence[str], *, key: str = "case_num",
-            origin: str = "release_year") -> DataFrame:
+            origin: str = "release_year", origin_items: bool = False) -> DataFrame:
     """One row per kept, non-empty cell: ``(table_name, release_year, basket_id, item)``.
 
-    Every column except the key, the origin column and the ignored ones is a
-    value column; values are cast to text unchanged and NULL or empty cells
-    give nothing.
+    Every column except the key and the ignored ones is a value column; values
+    are cast to text unchanged and NULL or empty cells give nothing. The origin
+    column gives items only with ``origin_items``, for tables that have it as a
+    column of their own.
     """
-    skip = set(ignored) | {key, origin}
+    skip = set(ignored) | {key} | (set() if origin_items else {origin})
     value_cols = [c for c in table.columns if c not in skip]
     origin_col = F.col(origin).cast("int") if origin in table.columns else F.lit(None).cast("int")
     if not value_cols:
@@ -66,11 +67,11 @@ def itemize(table: DataFrame, table_name: str, ignored: Sequence[str], *, key: s
 
 
 def itemize_tables(tables: Mapping[str, DataFrame], ignore: Mapping[str, Sequence[str]], *,
-                   key: str = "case_num", origin: str = "release_year") -> DataFrame:
+                   key: str = "case_num", origin: str = "release_year", origin_items: bool = False) -> DataFrame:
     """:func:`itemize` over several tables, as one long DataFrame."""
     out = None
     for name, df in tables.items():
-        part = itemize(df, name, ignore.get(name, []), key=key, origin=origin)
+        part = itemize(df, name, ignore.get(name, []), key=key, origin=origin, origin_items=origin_items)
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -109,16 +110,23 @@ def decode_itemsets(itemsets: DataFrame, dictionary: DataFrame, *, group_cols: S
 
 
 def ingest_manifest(tables: Mapping[str, DataFrame], ignore: Mapping[str, Sequence[str]], *,
-                    origin: str = "release_year", loaded_at: dt.datetime | None = None) -> DataFrame:
+                    origin: str = "release_year", loaded_at: dt.datetime | None = None,
+                    files: Mapping[str, Sequence[int]] | None = None) -> DataFrame:
     """Per table and release: rows read, ignored columns, ignore entries naming no
-    column, and the run time (one value for the whole run)."""
+    column, and the run time (one value for the whole run).
+
+    ``files`` names the releases whose files were read, so that one without rows is listed too, with 0.
+    """
     when = loaded_at or dt.datetime.now().replace(microsecond=0)
     out = None
     for name, df in tables.items():
         listed = sorted(set(ignore.get(name, [])))
         unknown = unknown_ignored(df, listed)
-        part = (df.groupBy(F.col(origin).cast("int").alias("release_year"))
-                .agg(F.count(F.lit(1)).alias("rows"))
+        rows = df.groupBy(F.col(origin).cast("int").alias("release_year")).agg(F.count(F.lit(1)).alias("rows"))
+        if files is not None:
+            empty = df.sparkSession.createDataFrame([(int(r), 0) for r in files.get(name, [])], "release_year int, rows long")
+            rows = rows.unionByName(empty).groupBy("release_year").agg(F.sum("rows").alias("rows"))
+        part = (rows
                 .select(F.lit(name).alias("table_name"), "release_year", "rows",
                         F.array(*[F.lit(c) for c in listed]).cast("array<string>").alias("ignored_columns"),
                         F.array(*[F.lit(c) for c in unknown]).cast("array<string>").alias("unknown_columns"),

@@ -20,12 +20,13 @@ from pyspark.sql.utils import AnalysisException
 from basketry.functions.thresholds import support_count
 from basketry.operators import mining, prepare, profile
 from basketry.operators.candidates import basket_count
+from basketry.operators.harmonize import align_releases
 from basketry.operators.levelwise import Limits, compressed, count_itemsets
 from basketry.session import materialize, small_side
 from basketry.plans import release_store
 from basketry.plans.release_store import extend_dictionary
 from basketry.sources import sinks
-from basketry.sources.release_csv import read_release_tables
+from basketry.sources.release_csv import read_release_tables, release_files
 from basketry.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -48,7 +49,7 @@ def read_ignore(spark: SparkSession, tables_dir: str) -> dict[str, list[str]]:
 def crash_items(spark: SparkSession, tables_dir: str, names=CRASH_TABLES) -> DataFrame:
     """Long labels ``(table_name, release_year, basket_id, item)`` of all crash tables."""
     return prepare.itemize_tables(read_crash_tables(spark, tables_dir, names), read_ignore(spark, tables_dir),
-                                  key=KEY)
+                                  key=KEY, origin_items=True)
 
 
 def label_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,11 +155,13 @@ def prepare_csv_job(spark: SparkSession, input_dir: str, releases: Iterable[int]
     ``ignore_dir`` has a text file for each table (``<table>`` or ``<table>.txt``), with
     one ignored column a line; tables without one have no ignored columns.
     """
+    names, releases = list(names), list(releases)
     tables = {name: df.withColumn(key, F.col(key).cast("long"))
-              for name, df in read_release_tables(spark, input_dir, list(names), list(releases)).items()}
+              for name, df in read_release_tables(spark, input_dir, names, releases).items()}
     ignore = {name: ["release_year", *read_ignore_file(spark, ignore_dir, name)] for name in tables}
     warn_unknown_ignored(tables, ignore)
-    return release_store.prepare_releases(tables, ignore, output_dir, key=key)
+    return release_store.prepare_releases(tables, ignore, output_dir, key=key,
+                                          files=release_files(spark, input_dir, names, releases))
 
 
 def read_ignore_file(spark: SparkSession, ignore_dir: str, table: str) -> list[str]:
@@ -240,7 +243,7 @@ def vehicle_itemsets(spark: SparkSession, tables_dir: str, *, min_support: float
     out = None
     for name, df in tables.items():
         keyed = df.withColumn("_vehicle", F.struct(F.col(KEY), F.col("veh_no")))
-        part = prepare.itemize(keyed.drop(KEY), name, list(ignore.get(name, [])) + [KEY], key="_vehicle")
+        part = prepare.itemize(keyed.drop(KEY), name, list(ignore.get(name, [])) + [KEY], key="_vehicle", origin_items=True)
         out = part if out is None else out.unionByName(part)
     baskets = prepare.assemble_baskets(out)
     return mining.fp_growth(baskets, min_support=min_support, max_support=max_support, max_len=max_len)
@@ -304,27 +307,22 @@ def crash_release_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
                         .otherwise("reissued")))
 
 
+ROW_KEYS = {"veh_no": "int", "per_no": "int"}
+
+
 def harmonize_release_schemas(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Schema report per table, column and release, before releases are merged.
+    """Every row of all crash tables in one schema and one coding, ready to make baskets of.
 
-    For every column of every crash table and every release: whether the
-    release fills it at all, how many cells carry a stray leading or trailing
-    space, and how many distinct codes it uses. Columns missing from older
-    releases show ``present = false``; the stray spaces are what would make
-    the same code two labels.
+    ``cells`` maps each of the table's columns to its code, written as in the newest
+    release, or to NULL where the cell is empty or the release lacks the column.
     """
     out = None
     for name, df in read_crash_tables(spark, tables_dir).items():
-        cols = [c for c in df.columns if c not in (KEY, "release_year")]
-        cells = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in cols])
-        part = (df.select(F.col("release_year").cast("int").alias("release_year"), F.explode(cells).alias("c"))
-                .groupBy("release_year", F.col("c.column").alias("column_name"))
-                .agg(F.count("c.value").alias("filled"),
-                     F.sum(F.when(F.col("c.value") != F.trim(F.col("c.value")), 1).otherwise(0))
-                     .cast("long").alias("padded"),
-                     F.countDistinct(F.trim(F.col("c.value"))).alias("distinct_codes"))
-                .select(F.lit(name).alias("table_name"), "release_year", "column_name",
-                        (F.col("filled") > 0).alias("present"), "filled", "padded", "distinct_codes"))
+        own = [c for c in df.columns if c not in (KEY, "release_year", *ROW_KEYS)]
+        aligned = align_releases(df)
+        part = aligned.select(F.lit(name).alias("table_name"), "release_year", KEY,
+                              *[(F.col(c) if c in df.columns else F.lit(None)).cast(kind).alias(c) for c, kind in ROW_KEYS.items()],
+                              F.create_map(*[x for c in own for x in (F.lit(c), F.col(c))]).alias("cells"))
         out = part if out is None else out.unionByName(part)
     return out
 

@@ -94,22 +94,26 @@ def _write_outputs(baskets: DataFrame, dictionary: DataFrame, output_dir: str) -
     return coded
 
 
-def _write_manifest(tables: Mapping[str, DataFrame], ignore: Mapping[str, Sequence[str]], output_dir: str) -> None:
+def _write_manifest(tables: Mapping[str, DataFrame], ignore: Mapping[str, Sequence[str]], output_dir: str,
+                    files: Mapping[str, Sequence[int]] | None = None) -> None:
     """One folder for each release; those of other releases stay."""
-    (prepare.ingest_manifest(tables, ignore).withColumn("release", F.col("release_year")).write.mode("overwrite")
+    (prepare.ingest_manifest(tables, ignore, files=files).withColumn("release", F.col("release_year")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("release").parquet(os.path.join(output_dir, "manifest")))
 
 
 def prepare_releases(tables: Mapping[str, DataFrame], ignore: Mapping[str, Sequence[str]], output_dir: str, *,
-                     key: str) -> DataFrame:
-    """Prepare all releases in ``tables`` anew: ids from 0 in code-point order. Returns the coded baskets."""
+                     key: str, files: Mapping[str, Sequence[int]] | None = None) -> DataFrame:
+    """Prepare all releases in ``tables`` anew: ids from 0 in code-point order. Returns the coded baskets.
+
+    ``files`` names the releases read for each table, for the manifest to list those without rows.
+    """
     spark = next(iter(tables.values())).sparkSession
-    labels = materialize(prepare.itemize_tables(tables, ignore, key=key).select("release_year", "basket_id", "item").distinct())
+    labels = materialize(prepare.itemize_tables(tables, ignore, key=key, origin_items=True).select("release_year", "basket_id", "item").distinct())
     last = labels.agg(F.max("release_year")).first()[0]
     baskets = write_next(merge_release(None, labels), os.path.join(output_dir, "labels"))
     dictionary = write_next(extend_dictionary(None, labels, last), os.path.join(output_dir, "dictionary"))
     coded = _write_outputs(baskets, dictionary, output_dir)
-    _write_manifest(tables, ignore, output_dir)
+    _write_manifest(tables, ignore, output_dir, files)
     labels.unpersist()
     return coded
 
@@ -123,7 +127,7 @@ def add_release(tables: Mapping[str, DataFrame], ignore: Mapping[str, Sequence[s
     """
     spark = next(iter(tables.values())).sparkSession
     own = {name: df.where(F.col("release_year") == release) for name, df in tables.items()}
-    labels = materialize(prepare.itemize_tables(own, ignore, key=key).select("release_year", "basket_id", "item").distinct())
+    labels = materialize(prepare.itemize_tables(own, ignore, key=key, origin_items=True).select("release_year", "basket_id", "item").distinct())
     baskets = add_to_baskets(spark, os.path.join(output_dir, "labels"), labels, release)
     root = os.path.join(output_dir, "dictionary")
     known = newest(spark, root)

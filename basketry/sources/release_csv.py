@@ -17,15 +17,25 @@ from pyspark.sql.utils import AnalysisException
 
 
 def read_release_file(spark: SparkSession, path: str) -> DataFrame | None:
-    """One release file as all-text columns by its header; ``None`` if it is absent."""
+    """One release file as all-text columns by its header; ``None`` if it is absent.
+
+    Cells may hold line breaks, so a task reads a whole file; files are read side by side.
+    """
     try:
-        return (spark.read.option("header", True).option("escape", '"').option("inferSchema", False)
+        return (spark.read.option("header", True).option("escape", '"').option("inferSchema", False).option("multiLine", True)
                 .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
                 .csv(path))
     except AnalysisException:
         return None
 
 
+def release_files(spark: SparkSession, root: str, tables: Iterable[str], releases: Iterable[int]) -> dict[str, list[int]]:
+    """Per table, the releases that have a file, also one without rows."""
+    years = list(releases)
+    return {table: [year for year in years if read_release_file(spark, os.path.join(root, str(year), f"{table}.csv")) is not None]
+            for table in tables}
+
+
 def read_release_tables(spark: SparkSession, root: str, tables: Iterable[str],
                         releases: Iterable[int]) -> dict[str, DataFrame]:
     """Per table, the union of its release files by column name, with ``release_year``.

@@ -136,17 +136,6 @@ def late_lines_from(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(output_dir, "late"))
 
 
-def candidate_support_from(spark: SparkSession, output_dir: str, candidates: DataFrame) -> DataFrame:
-    """Current support of each fixed candidate over the maintained baskets, 0 when none."""
-    from basketry.operators.levelwise import Limits, count_itemsets
-
-    baskets = baskets_from(spark, output_dir)
-    counts = count_itemsets(baskets, Limits(1), allowed=candidates.select("itemset"), prune=False)
-    return (candidates.select(item_set("itemset").alias("itemset")).distinct()
-            .join(counts, "itemset", "left")
-            .select("itemset", F.coalesce("freq", F.lit(0)).cast("long").alias("freq")))
-
-
 def await_all(queries) -> None:
     """Wait for ``availableNow`` queries to finish, raising any failure."""
     if isinstance(queries, StreamingQuery):

@@ -3,6 +3,7 @@
 import os
 
 from basketry.operators import mining, prepare
+from basketry.operators.harmonize import align_releases
 from basketry.plans import crash
 from basketry.sources.basket_text import read_baskets
 from basketry.sources.release_csv import read_release_tables, release_file_profile
@@ -44,6 +45,35 @@ def test_release_csv_to_coded_baskets(spark, scratch):
     assert profile[("accident", 2011, "LIGHT")] == (1, 1, 1)
 
 
+def test_line_breaks_in_cells_and_files_without_rows(spark, scratch):
+    folder = os.path.join(scratch, "csv")
+    # Made-up releases: a note over two lines with a comma and quotes, and a release of a header only.
+    for year, text in ((2010, 'case_num,note\n1,"one, ""two""\nthree"\n2,plain\n'), (2011, "case_num,note\n")):
+        os.makedirs(os.path.join(folder, str(year)))
+        with open(os.path.join(folder, str(year), "accident.csv"), "w") as file:
+            file.write(text)
+    table = read_release_tables(spark, folder, ["accident"], [2010, 2011, 2012])["accident"]
+    assert {r["case_num"]: r["note"] for r in table.collect()} == {"1": 'one, "two"\nthree', "2": "plain"}
+    crash.prepare_csv_job(spark, folder, [2010, 2011, 2012], ["accident"], scratch, os.path.join(scratch, "out"))
+    manifest = spark.read.parquet(os.path.join(scratch, "out", "manifest"))
+    assert {r["release_year"]: r["rows"] for r in manifest.collect()} == {2010: 2, 2011: 0}
+
+
+def test_the_ignore_list_decides_on_the_release_year(spark):
+    table = spark.createDataFrame([(1, 2010, "a")], "case_num long, release_year int, code string")
+    items = lambda ignored: {r["item"] for r in prepare.itemize(table, "t", ignored, origin_items=True).collect()}
+    assert items([]) == {"code:a", "release_year:2010"} and items(["release_year"]) == {"code:a"}
+
+
+def test_releases_are_aligned_to_the_newest_coding(spark):
+    rows = [(1, 2010, "1", " 7", "1", ""), (2, 2010, "12", "7 ", "01", None), (3, 2011, "1", "x", "1", "a"), (4, 2012, "01", "7", "01", "a "),
+            (5, 2012, "99", "7", "02", "a")]
+    table = spark.createDataFrame(rows, "case_num long, release_year int, short string, same string, both string, late string")
+    got = {r["case_num"]: tuple(r)[2:] for r in align_releases(table).collect()}
+    # Column "both" of 2010 has 1 and 01, which are two codes there.
+    assert got == {1: ("1", "7", "1", None), 2: ("12", "7", "01", None), 3: ("01", "x", "01", "a"), 4: ("01", "7", "01", "a"), 5: ("99", "7", "02", "a")}
+
+
 def test_exact_miners_agree_on_crash_labels(spark, data_dir):
     tables = os.path.join(data_dir, "sf0.001")
     baskets = crash.label_baskets(spark, tables)

@@ -6,6 +6,8 @@ import pytest
 
 from basketry.operators import candidates as C
 from basketry.operators import condense, mining
+from basketry.plans import basket_files
+from basketry.sources.basket_text import parse_word_baskets
 
 WORKED = [[1, 2, 3, 4, 5], [1, 2, 4, 5, 6], [1, 2, 5, 7, 6], [1, 2, 4, 7, 6], [1, 2, 5, 7, 6]]
 WORKED_AT_3 = (
@@ -192,3 +194,23 @@ def test_rounds_of_several_items_match_brute_force(spark, monkeypatch, budget):
                                   "itemset array<bigint>")
     got = as_dict(C.count_support(df, cands, min_count=6))
     assert got == {k: v for k, v in want.items() if len(k) >= 2}
+
+
+def test_files_of_words(spark, tmp_path):
+    source = tmp_path / "letters.txt"
+    source.write_text("\n".join(LETTERS) + "\n \n")
+    found = basket_files.run_word_itemsets_job(spark, str(source), str(tmp_path / "out"), min_count=3)
+    assert found.count() == 7
+    again = basket_files.run_word_itemsets_job(spark, str(source), str(tmp_path / "dealt"), min_count=3, partitions=3)
+    assert as_dict(again) == as_dict(found)
+    assert sorted(spark.read.text(str(tmp_path / "out")).toPandas()["value"]) == sorted(f"([{', '.join(k)}], {v})" for k, v in as_dict(found).items())
+    words = parse_word_baskets(spark.createDataFrame([(1, "7 07\t7b  \u00a0x\r"), (2, " \t\r")], "line_id long, line string"))
+    assert [r["items"] for r in words.collect()] == [["7", "07", "7b", "\u00a0x"]]
+
+
+def test_chunks_that_miss_an_itemset_are_counted_again(spark):
+    # Items 1 and 2 go together almost only in the first chunk, and 3 is nowhere else.
+    rows = [(k, [1, 2, 3] if k % 4 == 0 and k < 60 else [1, 2] if k == 1 else [1, 4] if k % 2 else [2, 4]) for k in range(100)]
+    df = spark.createDataFrame(rows, "basket_id long, items array<long>")
+    for least in (3, 15, 16, 40):
+        assert as_dict(mining.son(df, num_chunks=4, min_count=least)) == as_dict(mining.fp_growth(df, min_count=least))

@@ -2,11 +2,14 @@
 
 import datetime as dt
 import os
+import random
 
 from pyspark.sql import functions as F
 
 from basketry.sources.basket_text import parse_baskets
-from basketry.streaming import jobs
+from basketry.operators import mining
+from basketry.plans import receipts
+from basketry.streaming import changes, itemsets, jobs
 
 LINE_SCHEMA = "line_id long, file_name string, line string"
 RECEIPT_SCHEMA = ("receipt_id long, line_no int, store_id int, product_id long, quantity int, "
@@ -58,3 +61,47 @@ def test_receipt_streams_drop_copies_and_late_lines(spark, scratch):
     baskets = {r["basket_id"]: r["items"] for r in jobs.baskets_from(spark, out).collect()}
     assert baskets == {1: [10, 11], 2: [10]}
     assert jobs.late_lines_from(spark, out).where(F.col("line_no") == 3).count() == 1
+
+
+def test_itemsets_follow_new_files_and_restarts(spark, scratch):
+    src, out, ck = (os.path.join(scratch, d) for d in ("src", "out", "ck"))
+    os.makedirs(src)
+    rng = random.Random(1)
+    rows = []
+    # Made-up basket text. Item 9 and its pairs only become frequent with the second file; the third is too small to matter.
+    for day, (n, often) in enumerate([(150, [1, 2, 3]), (200, [2, 3, 9]), (10, [1])]):
+        own = [sorted({x for x in often if rng.random() < 0.8} | set(rng.choices(range(20, 60), k=2))) for _ in range(n)]
+        rows += own
+        with open(os.path.join(src, f"day{day}.dat"), "w", newline="") as file:
+            file.write("".join(" ".join(map(str, items)) + "\r\n" for items in own) + "\n 7b 1\n")
+        for _ in range(2):  # the second start finds nothing new
+            jobs.await_all(itemsets.itemset_stream(spark, src, out, ck, min_support=0.05))
+        every = spark.createDataFrame([(k, r) for k, r in enumerate(rows)], "basket_id long, items array<long>")
+        want = {tuple(r["itemset"]): r["freq"] for r in mining.fp_growth(every, min_support=0.05).collect()}
+        assert {tuple(r["itemset"]): r["freq"] for r in itemsets.itemsets_from(spark, out, min_support=0.05).collect()} == want
+    bad = jobs.read_table_dir(spark, os.path.join(out, "quarantine")).collect()
+    assert sorted((r["file_name"], r["reason"], r["bad_token"] or "") for r in bad) \
+        == sorted((f"day{k}.dat", *why) for k in range(3) for why in (("blank", ""), ("bad_token", "7b")))
+
+
+def test_weekly_pairs_are_corrected_when_receipts_change(spark, scratch):
+    src, out, ck = (os.path.join(scratch, d) for d in ("src", "out", "ck"))
+    schema = spark.createDataFrame([], RECEIPT_SCHEMA).schema
+    monday = dt.datetime(2014, 3, 3)
+    line = lambda rid, no, pid, day, qty=1: (rid, no, 1, pid, qty, 1.0, monday + dt.timedelta(days=day), monday + dt.timedelta(days=30), "store", None)
+    files = {"a": [line(1, 1, 10, 1), line(1, 2, 11, 1), line(2, 1, 10, 8), line(2, 2, 12, 8)],
+             # Receipt 1 grows, receipt 2 turns out to have begun a week earlier, and a line is sent again.
+             "b": [line(1, 3, 12, 1), line(2, 3, None, 0), line(1, 1, 10, 1), line(3, 1, 10, 9, qty=-1)],
+             "c": [line(3, 2, 11, 9), line(3, 3, 10, 9)]}
+    candidates = spark.createDataFrame([([10, 12],), ([10, 11, 12],), ([5],)], "itemset array<long>")
+    for name, rows in files.items():
+        add_file(spark, src, name, rows, RECEIPT_SCHEMA)
+        pattern = os.path.join(src, "*")
+        jobs.await_all(changes.weekly_pair_stream(spark, pattern, schema, out, os.path.join(ck, "pairs")))
+        jobs.await_all(changes.candidate_support_stream(spark, pattern, schema, out, os.path.join(ck, "sets"), candidates))
+        feed = os.path.join(scratch, f"batch-{name}")
+        spark.read.schema(schema).parquet(pattern).write.parquet(os.path.join(feed, "receipt_lines.parquet"))
+        want = {tuple(map(str, r)) for r in receipts.windowed_pair_counts(spark, feed).collect()}
+        assert {tuple(map(str, r)) for r in changes.weekly_pairs_from(spark, out).collect()} == want and want
+    support = {tuple(r["itemset"]): r["freq"] for r in changes.candidate_support_from(spark, out, candidates).collect()}
+    assert support == {(10, 12): 2, (10, 11, 12): 1, (5,): 0}
