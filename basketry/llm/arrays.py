@@ -29,9 +29,20 @@ def matches(text: Column, pattern: str | Column) -> Column:
         return F.struct(end.alias("at"), F.when(part["value"].isNull(), state["found"])
                         .otherwise(F.concat(state["found"], F.array(span))).alias("found"))
 
+    def from_place(parts: Column, at: Column) -> Column:
+        return F.aggregate(parts, F.struct(at.alias("at"), nothing.alias("found")), step, lambda s: s["found"])
+
+    def in_blocks(parts: Column) -> Column:
+        """The same for many parts. A list is copied whenever it grows, so each block of parts has its own."""
+        size = F.ceil(F.sqrt(F.size(parts))).cast("int")
+        blocks = F.transform(F.sequence(F.lit(1), F.size(parts), size), lambda first: F.slice(parts, first, size))
+        long = lambda part: F.length(part["gap"]) + F.coalesce(F.length(part["value"]), F.lit(0))
+        lengths = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda sum, part: sum + long(part)))
+        starts = F.aggregate(lengths, F.array(F.lit(0)), lambda ends, n: F.concat(ends, F.array(F.element_at(ends, -1) + n)))
+        return let(blocks, lambda b: let(starts, lambda s: F.flatten(F.transform(b, lambda block, i: from_place(block, F.get(s, i))))))
+
     def place(values: Column) -> Column:
         parts = F.arrays_zip(F.split(text, rule, -1).alias("gap"), values.alias("value"))
-        return F.when(F.size(values) == 0, nothing).otherwise(
-            F.aggregate(parts, F.struct(F.lit(0).alias("at"), nothing.alias("found")), step, lambda s: s["found"]))
+        return F.when(F.size(values) == 0, nothing).when(F.size(values) < 200, from_place(parts, F.lit(0))).otherwise(let(parts, in_blocks))
 
     return F.coalesce(let(F.regexp_extract_all(text, rule, F.lit(0)), place), nothing)

@@ -41,7 +41,8 @@ def add_documents(docs: DataFrame, index: str, *, doc_id: str = "doc_id", text:
     Returns one row per row of ``docs``: ``doc_id``, ``keep_id`` (the document
     that stays for this text), ``group_size`` (rows of this batch with the text),
     ``kept`` and ``text_sha256``. A text that the index knows goes, and ``keep_id``
-    names the document that brought it. Of equal new texts the largest id stays.
+    names the document that brought it. That document itself stays whenever it comes again, so a batch
+    may be added again after a stop. Of equal new texts the largest id stays.
     Rows that repeat both id and text are one document and share its fate, as do
     rows without an id when no equal text has one. An empty table adds nothing.
     """
@@ -51,16 +52,14 @@ def add_documents(docs: DataFrame, index: str, *, doc_id: str = "doc_id", text:
     groups = digests.groupBy("text_sha256").agg(F.max("doc_id").alias("newest"), F.count("*").alias("group_size"))
     known = spark.table(index)
     new = stored(groups.join(known.hint("merge"), "text_sha256", "left_anti"), "new-digests")
-    seen = groups.join(known.hint("merge"), "text_sha256").select("text_sha256", "keep_id", "group_size", F.lit(False).alias("new"))
+    seen = groups.join(known.hint("merge"), "text_sha256").select("text_sha256", "keep_id", "group_size")
     # Stored before the index grows, and joined as plain files, so that Spark can split the rows of a frequent text.
-    fates = stored(seen.unionByName(new.select("text_sha256", F.col("newest").alias("keep_id"), "group_size",
-                                               F.lit(True).alias("new"))), "fates")
+    fates = stored(seen.unionByName(new.select("text_sha256", F.col("newest").alias("keep_id"), "group_size")), "fates")
     buckets = int(spark.sql(f"DESCRIBE EXTENDED {index}").where("col_name = 'Num Buckets'").first()["data_type"])
     (new.select("text_sha256", F.col("newest").alias("keep_id")).repartition(buckets, "text_sha256")
      .sortWithinPartitions("text_sha256").write.insertInto(index))
     return (digests.join(fates, "text_sha256")
-            .select("doc_id", "keep_id", "group_size",
-                    (F.col("new") & F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("kept"), "text_sha256"))
+            .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"))
 
 
 def mark_copies(docs: DataFrame) -> DataFrame:
@@ -69,6 +68,6 @@ def mark_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns."""
-    gone = mark_copies(docs).where(~F.col("kept")).select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+    """The rows of ``docs`` that stay, with all their columns. A row goes by its id and its text: others with the id stay."""
+    gone = (mark_copies(docs).where(~F.col("kept")).select(F.col("doc_id").alias("_gone"), F.col("text_sha256").alias("_sha")).distinct())
+    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["_gone"]) & (text_digest(docs["text"]) == gone["_sha"]), "left_anti")

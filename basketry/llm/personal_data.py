@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from basketry.llm.arrays import matches
 from basketry.llm.cluster import stored
+from basketry.session import small_side
 
 # Each format begins where a match can begin at all, and never gives back what it took, so that it takes linear time.
 LOCAL = "[A-Za-z0-9._%+-]"
@@ -54,12 +55,26 @@ def entities(text: Column) -> Column:
     return F.concat(*map(of, KINDS, (EMAIL, IP, CARD, PHONE)))
 
 
-def revealing_words(texts: DataFrame, found: DataFrame, *, window: int = 100, min_texts: int = 5, min_share: float = 0.5,
+def _texts_with_words(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``(word, with_word)``, in how many distinct texts each word is, and the number of distinct texts.
+
+    Every row counts, and the surplus of copied texts is taken off again. So no texts are shuffled, but one of
+    each group of copies if they are too many to look for by a broadcast list.
+    """
+    words = lambda texts, weight: texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), WORD_BREAK))).alias("word"), weight.alias("n"))
+    groups = stored(rows.groupBy(F.xxhash64("text").alias("copy")).agg(F.count("*").alias("rows"), F.min("_row").alias("_row")), "text-groups")
+    copied = groups.where("rows > 1").select("_row", "rows")
+    surplus = rows.join(small_side(copied), "_row").dropDuplicates(["_row"])
+    seen = words(rows, F.lit(1)).unionByName(words(surplus, 1 - F.col("rows"))).groupBy("word").agg(F.sum("n").alias("with_word"))
+    return seen, groups.count()
+
+
+def revealing_words(rows: DataFrame, found: DataFrame, *, window: int = 100, min_texts: int = 5, min_share: float = 0.5,
                     min_evidence: float = 20.0) -> DataFrame:
     """``(word, kind, evidence)``: words that reveal an entity.
 
-    ``texts`` has the distinct texts (``text``), ``found`` those with entities and
-    their ``entities``. Words within ``window`` characters of an entity count as beside it. A
+    ``rows`` has all texts (``text``, and ``_row``, equal only where id and text are),
+    ``found`` the distinct ones with entities and their ``entities``. Words within ``window`` characters of an entity count as beside it. A
     word reveals the entity if it stands beside it in ``min_texts`` texts, if seeing the
     word removes at least ``min_share`` of the doubt whether the entity is there, and if
     chance alone would bring them together as often in less than one of two to the power of
@@ -75,13 +90,11 @@ def revealing_words(texts: DataFrame, found: DataFrame, *, window: int = 100, mi
                     .where(F.col("with_entity") >= min_texts))
     together = (beside.where(F.length("word") >= 3).distinct().groupBy("kind", "value", "word").agg(F.count("*").alias("both"))
                 .where(F.col("both") >= min_texts).join(entity_texts, "value"))
-    seen = (texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), WORD_BREAK))).alias("word"))
-            .groupBy("word").agg(F.count("*").alias("with_word")))
-    total = texts.agg(F.count("*").alias("total"))  # one row
-    share, base = F.least(F.lit(1.0), F.col("both") / F.col("with_word")), F.col("with_entity") / F.col("total")
+    seen, total = _texts_with_words(rows)
+    share, base = F.least(F.lit(1.0), F.col("both") / F.col("with_word")), F.col("with_entity") / F.lit(max(1, total))
     apart = F.when((F.col("share") < 1) & (F.col("base") < 1), (1 - F.col("share")) * F.log2((1 - F.col("share")) / (1 - F.col("base"))))
     evidence = F.col("with_word") * (F.col("share") * F.log2(F.col("share") / F.col("base")) + F.coalesce(apart, F.lit(0.0)))
-    return (together.join(seen, "word").crossJoin(F.broadcast(total)).withColumns({"share": share, "base": base})
+    return (together.join(seen, "word").withColumns({"share": share, "base": base})
             .withColumn("evidence", evidence)
             .where((F.col("share") > F.col("base")) & (F.col("share") - F.col("base") >= min_share * (1 - F.col("base")))
                    & (F.col("evidence") >= min_evidence))
@@ -100,13 +113,11 @@ def find_personal_data(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     rows = rows.withColumn("_row", F.concat_ws(":", "doc_id", F.xxhash64("text")))  # equal only where id and text are
     found = stored(rows.withColumn("entities", entities(F.col("text"))).where(F.size("entities") > 0), "entities")
-    once = rows.groupBy(F.xxhash64("text")).agg(F.min("_row").alias("_row"))
-    texts = rows.join(once.select("_row"), "_row", "left_semi")
-    words = stored(revealing_words(texts, found.dropDuplicates(["text"]), **thresholds), "words")
-    holders = (rows.select("_row", F.explode(F.array_distinct(F.split(F.lower("text"), WORD_BREAK))).alias("word"))
-               .join(words.select("word"), "word").groupBy("_row").agg(F.array_sort(F.collect_set("word")).alias("revealing")))
+    words = stored(revealing_words(rows, found.dropDuplicates(["text"]), **thresholds), "words")
+    holders = stored(rows.select("_row", F.explode(F.array_distinct(F.split(F.lower("text"), WORD_BREAK))).alias("word"))
+               .join(small_side(words.select("word")), "word").groupBy("_row").agg(F.array_sort(F.collect_set("word")).alias("revealing")), "holders")
     pattern = F.concat(F.lit("(?iu)(?<!\\p{L})(?:"), F.array_join("revealing", "|"), F.lit(")(?!\\p{L})"))
-    placed = rows.join(holders, "_row").select("_row", matches(F.col("text"), pattern).alias("words")).dropDuplicates(["_row"])
+    placed = rows.join(small_side(holders), "_row").select("_row", matches(F.col("text"), pattern).alias("words")).dropDuplicates(["_row"])
     none = lambda name, like: F.coalesce(F.col(name), F.expr(f"CAST(array() AS {like.schema[name].dataType.simpleString()})")).alias(name)
     return (rows.join(found.select("_row", "entities").dropDuplicates(["_row"]), "_row", "left").join(placed, "_row", "left")
             .select("doc_id", "text", none("entities", found), none("words", placed)))

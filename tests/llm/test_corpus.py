@@ -282,3 +282,34 @@ def test_empty_tables(spark):
                    packing.packing_plan(none, tokenizer("byte_bpe_50k.json"), end_id=2),
                    token_files.token_digests(none, tokenizer("word_bpe_49k.json"), end_id=1)):
         assert result.collect() == []
+
+
+def test_a_batch_added_again_gets_the_same_answer(spark, docs):
+    index = exact_dedup.open_index(spark, f"digests_{uuid.uuid4().hex}")
+    first, again = (sorted(map(str, exact_dedup.add_documents(docs, index).collect())) for _ in range(2))
+    assert first == again
+
+
+def test_dropping_copies_keeps_every_distinct_text(spark):
+    df = spark.createDataFrame([(1, "a", 0), (2, "a", 1), (1, "b", 2), (None, "A", 3), (None, "c", 4)], "doc_id long, text string, _sha int")
+    assert {tuple(r) for r in exact_dedup.drop_copies(df).collect()} == {(2, "a", 1), (1, "b", 2), (None, "c", 4)}
+
+
+def test_personal_data_equals_brute_force(spark):
+    rng = random.Random(12)
+    parts = ["a.b+c@site.example", "x@y", "10.0.0.1", "300.1.1.1", "1.2.3.4.5.6.7.8", "4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (555) 010-9999",
+             "+49 30 1", "\U0001f600", " ", " and ", ".", "7", "-", "@"]
+    made = ["".join(rng.choices(parts, k=rng.randrange(1, 9))) for _ in range(300)] + ["me@site.example, " * 5000]
+
+    def luhn(digits):
+        doubled = [int(d) * (1 + k % 2) for k, d in enumerate(reversed(digits))]
+        return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
+
+    digits = lambda m: re.sub("[^0-9]", "", m[0])
+    rules = [("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+             ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: max(map(int, m[0].split("."))) <= 255),
+             ("card", "[0-9]([\\x20-]?[0-9])+", lambda m: 16 <= len(digits(m)) <= 19 and luhn(digits(m))),
+             ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 8 <= len(digits(m)) <= 15)]
+    for r in personal_data.personal_data_report(table(spark, made)).collect():
+        want = ",".join(f"{kind}:{m.start()}:{m.end()}" for kind, rule, fits in rules for m in re.finditer(rule, made[r["doc_id"]]) if fits(m))
+        assert r["base_sha256"] == hashlib.sha256(want.encode()).hexdigest(), made[r["doc_id"]][:200]
