@@ -27,7 +27,7 @@ ANNOUNCE = (r"(?:password|passwd|secret|token|api_?key|(?<![A-Za-z])(?:pwd|pass|
 SCHEME = "(?:Bearer|Basic|Token|ApiKey|Negotiate)"
 CONTEXT = re.compile(rf"""{ANNOUNCE}["']?\x20*[:=]\x20*["']?(?:{SCHEME}\x20+["']?)?+"""
                      rf"""(?!(?:{ANNOUNCE}|{SCHEME}|Digest)[:=]?(?![^\s"'<>]))([^\s"'<>]{{6,}})""", re.A | re.I)
-# Common parts of passwords, commonest first.
+# Common parts of passwords, commonest first. The words of the corpus itself come on top.
 COMMON = ("password", "admin", "welcome", "letmein", "dragon", "master", "monkey", "login", "princess", "sunshine",
           "football", "baseball", "iloveyou", "shadow", "superman", "michael", "secret", "changeme", "default", "guest",
           "hello", "user", "test", "root", "example", "summer", "winter", "spring", "autumn", "love", "money", "none",
@@ -37,9 +37,24 @@ KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm")
 NEXT_KEYS = {a + b for row in KEY_ROWS for a, b in zip(row + row[::-1], (row + row[::-1])[1:]) if a != b}
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/._]?(?:0[1-9]|1[0-2])(?:[-/._]?(?:0[1-9]|[12]\d|3[01]))?)?")
 COST_LIMIT = 8.0  # ten to this many guesses
+WORD_LENGTHS = range(4, 17)
 
 
-def guess_cost(value: str) -> float:
+def corpus_ranks(docs: DataFrame, *, text: str = "text", most: int = 50_000) -> dict[str, int]:
+    """The ``most`` words that most texts have, with their rank, and the common parts of passwords with theirs.
+
+    Later words would cost nearly as much as their letters. A word must be in two texts, so that
+    a secret does not vouch for itself. All texts are counted.
+    """
+    fits = lambda w: F.length(w).between(WORD_LENGTHS[0], WORD_LENGTHS[-1])
+    words = F.array_distinct(F.filter(F.split(F.lower(text), "[^\\p{L}]+"), fits))
+    found = (docs.select(F.explode(words).alias("word")).groupBy("word").count().where("count > 1")
+             .orderBy(F.desc("count"), "word").limit(most).collect())
+    ranks = {r["word"]: rank for rank, r in enumerate(found, 1)}
+    return ranks | {word: min(rank, ranks.get(word, rank)) for word, rank in RANKS.items()}
+
+
+def guess_cost(value: str, ranks: dict[str, int] = RANKS) -> float:
     """Power of ten of the guesses that the cheapest split of ``value`` takes."""
     low = value.lower()
     best = [0.0] + [float("inf")] * len(value)
@@ -58,14 +73,15 @@ def guess_cost(value: str) -> float:
             choices.append(best[end - same] + one + log10(same))
         if end in dates:
             choices.append(best[dates[end][0]] + dates[end][1])
-        for size in range(4, min(end, 8) + 1):
-            if rank := RANKS.get(low[end - size:end]):
+        for size in range(WORD_LENGTHS[0], min(end, WORD_LENGTHS[-1]) + 1):
+            if rank := ranks.get(low[end - size:end]):
                 choices.append(best[end - size] + log10(rank) + 0.3 * (value[end - size:end] != low[end - size:end]))
         best[end] = min(choices)
     return best[-1]
 
 
-def find_secrets(text: str, cost_limit: float = COST_LIMIT) -> tuple[list[tuple[int, int, str]], list[tuple[int, int, str]]]:
+def find_secrets(text: str, cost_limit: float = COST_LIMIT,
+                 ranks: dict[str, int] = RANKS) -> tuple[list[tuple[int, int, str]], list[tuple[int, int, str]]]:
     """``(start, end, kind)`` of the fixed formats, and of values that are costly to guess and that no fixed span covers whole."""
     found = [(m.start(), 0, m.end(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
     found += [(m.start(), 1, m.end(), "access") for m in ACCESS.finditer(text) if len(m[0]) >= 16]
@@ -75,14 +91,14 @@ def find_secrets(text: str, cost_limit: float = COST_LIMIT) -> tuple[list[tuple[
     for m in CONTEXT.finditer(text):
         start, end = m.span(1)
         needed = start + len(m[1].rstrip(",;.)]}"))  # what closes a phrase need not be covered
-        if guess_cost(m[1]) >= cost_limit and not any(a <= start and needed <= b for a, b, _ in fixed):
+        if guess_cost(m[1], ranks) >= cost_limit and not any(a <= start and needed <= b for a, b, _ in fixed):
             guessed.append((start, end, "guess"))
     return fixed, guessed
 
 
-def _scan(batches: Iterator[pa.RecordBatch], cost_limit: float) -> Iterator[pa.RecordBatch]:
+def _scan(batches: Iterator[pa.RecordBatch], cost_limit: float, ranks: dict[str, int]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [find_secrets(text or "", cost_limit) for text in batch.column(1).to_pylist()]
+        rows = [find_secrets(text or "", cost_limit, ranks) for text in batch.column(1).to_pylist()]
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())]))
         yield pa.record_batch(
             [batch.column(0), *(pa.array([[dict(zip(("start", "end", "kind"), s)) for s in r[k]] for r in rows], kind)
@@ -93,13 +109,14 @@ def scan_secrets(docs: DataFrame, *, cost_limit: float = COST_LIMIT, doc_id: str
     """``(doc_id, fixed, guessed)``: the spans of secrets in each text.
 
     Spans are counted in code points, with the end exclusive. NULL and empty texts
-    have none; every row gives a row.
+    have none; every row gives a row. Values are priced by the words of ``docs``, so that plain words are no secrets.
     """
     ship_package(docs.sparkSession)
+    ranks = corpus_ranks(docs, text=text)
     span = "array<struct<start: long, end: long, kind: string>>"
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _scan(batches, cost_limit)
+        yield from _scan(batches, cost_limit, ranks)
 
     return (docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
             .mapInArrow(scan, f"doc_id long, fixed {span}, guessed {span}"))

@@ -26,6 +26,9 @@ from basketry.llm.cluster import keep_between_tasks, ship_package
 STRETCH = re.compile(r"[ \n\r\t]*[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]++(?=[.,;:!?])|[ \n\r\t]*[^ \n\r\t]+|[ \n\r\t]+")
 # Other white space may join its neighbours in one token: such texts go to the tokenizer whole.
 RARE_SPACE = re.compile(r"[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+# One word after one space. Many of them are encoded as one text, whose ids show where each word begins or ends.
+WORD = re.compile(r" [A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+")
+WORDS_AT_ONCE = 1000
 KEPT_STRETCHES = 350_000  # and as many from before
 TEXTS_AT_ONCE = 512
 
@@ -35,40 +38,46 @@ class Encoder:
 
     def __init__(self, definition: str, dtype: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        # A text that holds the string of a special token is left to the tokenizer whole.
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.dtype(dtype)
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
-
-    def _new_words(self, new: list[str]) -> list[list[int]]:
-        """The ids of stretches that begin with one space, split in one go, of letters that keep their places in lower case."""
-        text = "".join(new)
-        if self.tokenizer.normalizer:
-            text = self.tokenizer.normalizer.normalize_str(text)
-        found: list[list[int]] = [[] for _ in new]
-        ends, at = list(accumulate(map(len, new))), 0
-        tokenize = self.tokenizer.model.tokenize
-        for piece, (start, _) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text):
-            while start >= ends[at]:
-                at += 1
-            found[at] += [token.id for token in tokenize(piece)]
-        return found
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab()
+        self.at_end = bool(suffix)
+        self.marks = np.zeros(max(vocabulary.values()) + 1, bool)  # ids that end a word, or else begin one with its space
+        self.marks[[k for token, k in vocabulary.items() if (token.endswith(suffix) if suffix else token.startswith("\u0120"))]] = True
+
+    def _learn_words(self, words: list[str]) -> list[str]:
+        """Keep the ids of ``words``; returns those whose ids could not be told apart."""
+        left, size = [], self.dtype.itemsize
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            some = words[at:at + WORDS_AT_ONCE]
+            ids = np.array(self._ids(["".join(some)])[0], np.int64)
+            cuts = (np.flatnonzero(self.marks[ids]) + self.at_end) * size
+            cuts = [0, *cuts.tolist()] if self.at_end else [*cuts.tolist(), len(ids) * size]
+            if len(cuts) != len(some) + 1 or cuts[0] != 0 or cuts[-1] != len(ids) * size:
+                left += some
+                continue
+            raw = ids.astype(self.dtype).tobytes()
+            self.known.update(zip(some, (raw[a:b] for a, b in zip(cuts, cuts[1:]))))
+        return left
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, new: list[str]) -> None:
-        words = [s for s in new if s[0] == " " and s[-1] not in " \n\r\t" and s[1] not in " \n\r\t" and max(s) < "\u0130"]
-        found = self._new_words(words)
-        rest = list(set(new).difference(words))
-        new, found = words + rest, found + self._ids(rest)
+        words = [s for s in new if WORD.fullmatch(s)]
+        new = list(set(new).difference(words)) + self._learn_words(words)
+        found = self._ids(new)
         raw = np.fromiter(chain.from_iterable(found), self.dtype).tobytes()
         cuts = [self.dtype.itemsize * n for n in accumulate(map(len, found), initial=0)]
         self.known.update(zip(new, (raw[a:b] for a, b in zip(cuts, cuts[1:]))))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian numbers."""
-        parts = [None if RARE_SPACE.search(t) else STRETCH.findall(t) for t in texts]
+        parts = [None if RARE_SPACE.search(t) or any(s in t for s in self.special) else STRETCH.findall(t) for t in texts]
         seen = set().union(*(p for p in parts if p))
         new = seen.difference(self.known)
         if new and len(self.known) + len(new) > KEPT_STRETCHES:  # what is still in use comes back from the older ones

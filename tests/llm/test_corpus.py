@@ -36,7 +36,8 @@ def texts():
     words = base.split()
     near = [" ".join(words[:k] + ["changed"] + words[k + 1:]) for k in (0, 50, 119)]
     return [None, "", " \t\n", "One.", "one.", base, base, base.upper(), *near, prose(2, 60), prose(3, 30_000), "a  b   c\n\n d \x85 é",
-            "mail me@site.example or +1 (555) 010-9999, 10.0.0.1 and 4111 1111 1111 1111", prose(1, 60) + " " + prose(4, 60)]
+            "mail me@site.example or +1 (555) 010-9999, 10.0.0.1 and 4111 1111 1111 1111", prose(1, 60) + " " + prose(4, 60),
+            "one <|endoftext|> two<|startoftext|>", "It's \u00c9t\u00e9 Stra\u00dfe  don't\u0130 \u03a3 na\u0131ve\u0301 e\u0301 X"]
 
 
 @pytest.fixture(scope="module")
@@ -50,7 +51,6 @@ def tokenizer(name):
 
 def encoded(name, text, end):
     tool = Tokenizer.from_file(tokenizer(name))
-    tool.encode_special_tokens = True
     return np.array(tool.encode(text or "", add_special_tokens=False).ids + [end], "<u4")
 
 
@@ -313,3 +313,24 @@ def test_personal_data_equals_brute_force(spark):
     for r in personal_data.personal_data_report(table(spark, made)).collect():
         want = ",".join(f"{kind}:{m.start()}:{m.end()}" for kind, rule, fits in rules for m in re.finditer(rule, made[r["doc_id"]]) if fits(m))
         assert r["base_sha256"] == hashlib.sha256(want.encode()).hexdigest(), made[r["doc_id"]][:200]
+
+
+def test_licences_that_differ_in_a_word_or_a_version(spark):
+    gnu = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by " \
+          "the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    work = "This work is licensed under a Creative Commons {} License."
+    made = {gnu.format("General", "2"): "GPL-2.0", gnu.format("General", "3"): "GPL-3.0", gnu.format("Lesser General", "2.1"): "LGPL-2.1",
+            gnu.format("Affero General", "3"): "AGPL-3.0", gnu.format("General", "9"): None,
+            work.format("Attribution-NoDerivatives 4.0 International"): "CC-BY-ND-4.0", work.format("Attribution 3.0 Unported"): "CC-BY-3.0",
+            work.format("Attribution-NonCommercial-ShareAlike 4.0 International"): "CC-BY-NC-SA-4.0",
+            "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that "
+            "the above\ncopyright notice and this permission notice appear in all copies.": "ISC"}
+    got = {r["doc_id"]: r["license"] for r in licenses.scan_licenses(table(spark, list(made))).collect()}
+    assert got == dict(enumerate(made.values()))
+
+
+def test_plain_words_are_no_secrets(spark):
+    # No real credentials: all values are made up for the test.
+    made = ["auth: disabled", "credentials: include", "pass: through the gate", "pwd: vK8#zq!2Lw", "They include a disabled gate.", "through and Through"]
+    got = {r["doc_id"]: r["spans"] for r in secrets.secret_report(table(spark, made)).collect()}
+    assert got == {k: "guess:5:15" if k == 3 else "" for k in range(len(made))}
