@@ -1,6 +1,7 @@
 """Command-line entry points for the basket file jobs and crash preparation.
 
     python -m basketry fp-growth <input> <output> <support>
+    python -m basketry words <input> <output> <support> [partitions]
     python -m basketry fp-growth-band <input> <output> <support> <upper> <max_len>
     python -m basketry son <input> <output> <support> [chunks]
     python -m basketry sampled <input> <output> <p> <n_p> <support> <relax> [seed]
@@ -28,6 +29,9 @@ def _parser() -> argparse.ArgumentParser:
     sub = p.add_subparsers(dest="job", required=True)
     a = sub.add_parser("fp-growth")
     a.add_argument("input"), a.add_argument("output"), a.add_argument("support", type=float)
+    a = sub.add_parser("words")
+    a.add_argument("input"), a.add_argument("output"), a.add_argument("support", type=float)
+    a.add_argument("partitions", type=int, nargs="?")
     a = sub.add_parser("fp-growth-band")
     a.add_argument("input"), a.add_argument("output"), a.add_argument("support", type=float)
     a.add_argument("upper", type=float), a.add_argument("max_len", type=int)
@@ -60,6 +64,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"basketry-{args.job}").getOrCreate()
     if args.job == "fp-growth":
         basket_files.run_fp_growth_job(spark, args.input, args.output, args.support)
+    elif args.job == "words":
+        basket_files.run_word_itemsets_job(spark, args.input, args.output, args.support, args.partitions)
     elif args.job == "fp-growth-band":
         basket_files.run_fp_growth_band_job(spark, args.input, args.output, args.support, args.upper,
                                             args.max_len)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from basketry.functions.thresholds import resolve_min_count
 from basketry.operators import candidates as C
 from basketry.operators import condense, mining, profile, sketches
+from basketry.operators.containment import count_holding
 from basketry.operators.levelwise import compressed
 from basketry.session import materialize, small_side
 from basketry.sources import sinks
@@ -330,7 +331,7 @@ def itemset_support_drift(spark: SparkSession, tables_dir: str, *, min_support:
                           .select("itemset").distinct())
     quarters = F.explode(F.array(*[F.lit(q) for q in (1, 2, 3, 4)])).alias("quarter")
     grid = tracked.select("itemset", quarters)
-    counts = C.count_support(baskets, grid, min_count=1, group_cols=["quarter"])
+    counts = count_holding(baskets, grid, group_cols=["quarter"])
     sizes = materialize(baskets.groupBy("quarter").agg(F.count(F.lit(1)).alias("n")))
     return (grid.join(counts, ["quarter", "itemset"], "left").join(small_side(sizes), "quarter", "left")
             .select("itemset", F.col("quarter").cast("int").alias("quarter"),
