@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from basketry.llm.cluster import ship_package, stored
 from basketry.llm.token_ids import TEXTS_AT_ONCE, encoder
 
-# Pieces of one length are numbered in so many groups, so that no group gets all pieces of a frequent length.
-NUMBERING_GROUPS = 64
+# Pieces of one length are numbered in groups of about this size, so that a frequent length spreads over many tasks.
+NUMBERED_TOGETHER = 20_000
 
 
 def best_fit(counts: dict[int, int], capacities: tuple[int, int, int], weights: tuple[float, float, float],
@@ -78,11 +78,12 @@ def best_fit(counts: dict[int, int], capacities: tuple[int, int, int], weights:
 
 def _places(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]], before: np.ndarray,
             runs: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """Places of pieces given by length, group and number there; ``before`` counts those of the length in earlier groups."""
     table = {k: v.to_numpy() for k, v in runs.sort_values(["length", "rank"]).items()}
     span = int(before.max(initial=0) + runs["n"].max()) + 1 if len(runs) else 1
     keys = table["length"] * span + table["rank"]
     for length, group, number in batches:
-        rank = before[length, group] + number - 1
+        rank = before[group] + number - 1
         run = np.searchsorted(keys, length * span + rank, "right") - 1
         at = rank - table["rank"][run]
         per = table["per_sequence"][run]
@@ -103,21 +104,28 @@ def pack(pieces: DataFrame, *, order: tuple[str, ...], max_tokens: int = 1024, m
     """
     ship_package(pieces.sparkSession)
     pieces = pieces.drop("sequence_id", "offset")
-    group = F.pmod(F.xxhash64(*order), F.lit(NUMBERING_GROUPS)).cast("int")
-    kept = stored(pieces.withColumn("_group", group), "pieces")
-    # At most max_tokens x NUMBERING_GROUPS rows, however many pieces there are.
-    counts = kept.groupBy("length", "_group").count().toPandas()
-    table = np.zeros((max_tokens + 1, NUMBERING_GROUPS), np.int64)
-    table[counts["length"].to_numpy(int), counts["_group"].to_numpy(int)] = counts["count"]
-    before = np.cumsum(table, axis=1) - table
-    totals = {int(n): int(table[n].sum()) for n in np.flatnonzero(table.sum(axis=1))}
+    kept = stored(pieces.withColumn("_hash", F.xxhash64(*order)), "pieces")
+    sizes = np.zeros(max_tokens + 1, np.int64)
+    found = kept.groupBy("length").count().toPandas()  # at most one row per token of capacity
+    sizes[found["length"].to_numpy(int)] = found["count"]
+    groups = np.maximum(1, -(-sizes // NUMBERED_TOGETHER))
+    first = np.cumsum(groups) - groups
+    of_length = lambda values: F.get(F.lit(values.tolist()), F.col("length").cast("int"))
+    kept = kept.withColumn("_group", of_length(first) + F.pmod("_hash", of_length(groups)))
+    # One row for each NUMBERED_TOGETHER pieces, and only of lengths that have more.
+    split = kept.where(of_length(groups) > 1).groupBy("_group").count().toPandas()
+    counts = np.zeros(groups.sum(), np.int64)
+    counts[split["_group"].to_numpy(int)] = split["count"]
+    before = np.cumsum(counts) - counts
+    before -= np.repeat(before[first], groups)
+    totals = {int(n): int(sizes[n]) for n in np.flatnonzero(sizes)}
     runs = best_fit(totals, (max_tokens, max_documents or max_tokens, max_attention or max_tokens**2), weights, score)
 
     def places(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         yield from _places(batches, before, runs)
 
     lookup = F.pandas_udf(places, "sequence_id long, offset long")
-    number = F.row_number().over(Window.partitionBy("length", "_group").orderBy(*order))
+    number = F.row_number().over(Window.partitionBy("_group").orderBy(*order))
     return (kept.withColumn("_number", number)
             .withColumn("_place", lookup("length", "_group", "_number"))
             .select(*pieces.columns, "_place.sequence_id", "_place.offset"))
@@ -125,13 +133,11 @@ def pack(pieces: DataFrame, *, order: tuple[str, ...], max_tokens: int = 1024, m
 
 def _cut(batches: Iterator[pa.RecordBatch], definition: str, end_id: int, max_tokens: int) -> Iterator[pa.RecordBatch]:
     tool = encoder(definition, "<u4")
-    end = np.array([end_id], "<u4").tobytes()
     for whole in batches:
         for at in range(0, whole.num_rows, TEXTS_AT_ONCE):
             batch = whole.slice(at, TEXTS_AT_ONCE)
             rows = []
-            for doc, ids in zip(batch.column(0).to_pylist(), tool.encode([t or "" for t in batch.column(1).to_pylist()])):
-                ids += end
+            for doc, ids in zip(batch.column(0).to_pylist(), tool.encode(batch.column(1), end_id).to_pylist()):
                 n = len(ids) // 4
                 cuts = [0, *range(n % max_tokens or max_tokens, n + 1, max_tokens)]
                 rows += [(doc, k, a, b - a, ids[4 * a:4 * b]) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]

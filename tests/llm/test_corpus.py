@@ -8,13 +8,15 @@ import string
 import uuid
 import zlib
 from collections import Counter, defaultdict
+from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from basketry.llm import (exact_dedup, licenses, mixing, near_duplicates, packing, personal_data, quality, secrets, token_files,
-                          toxicity)
+                          token_ids, toxicity)
 from basketry.llm.components import components
 
 SCHEMA = "doc_id long, text string, lang string, ids string, length string"  # the last two clash with names the operators use
@@ -49,8 +51,13 @@ def tokenizer(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+@lru_cache
+def plain_tokenizer(name):
+    return Tokenizer.from_file(tokenizer(name))
+
+
 def encoded(name, text, end):
-    tool = Tokenizer.from_file(tokenizer(name))
+    tool = plain_tokenizer(name)
     return np.array(tool.encode(text or "", add_special_tokens=False).ids + [end], "<u4")
 
 
@@ -87,6 +94,33 @@ def test_packing_places_every_piece_once(docs, texts):
         assert end <= 64
 
 
+def test_pieces_of_a_frequent_length_are_numbered_in_many_groups(spark, monkeypatch):
+    monkeypatch.setattr(packing, "NUMBERED_TOGETHER", 50)
+    lengths = [64] * 700 + [30] * 301 + [1, 2, 3]
+    pieces = spark.createDataFrame(list(enumerate(lengths)), "doc_id long, length long")
+    sequences = defaultdict(list)
+    for r in packing.pack(pieces, order=("doc_id",), max_tokens=64).collect():
+        sequences[r["sequence_id"]].append((r["offset"], r["length"]))
+    assert sorted(n for places in sequences.values() for _, n in places) == sorted(lengths) and len(sequences) == 851
+    for places in sequences.values():
+        ends = [0, *(offset + n for offset, n in sorted(places))]
+        assert [offset for offset, _ in sorted(places)] == ends[:-1] and ends[-1] <= 64
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_ids_equal_those_of_whole_texts(name):
+    bits = ["a", "The", "don't", "I'LL", "\u0130", "\u03a3\u03b1\u03c2", "\u039f\u0394\u039f\u03a3", "e\u0301", "\xc9", "\u0301", " ", " ", "  ", "   ", "\n", " \n",
+            "\t", "\r\n", "\xa0", "\x85", ".", ",", "...", "!?", "12", "3.5", "<|endoftext|>", "<|EndOfText|>", "<|", "_", "\xdf", "x\xb2", "\U0001f600",
+            "\u201cq\u201d", "\u4e2d\u6587", "'s", "\u200b", "\x00", "\x7f"]
+    rng = random.Random(4)
+    made = [None, *("".join(rng.choices(bits, k=rng.randrange(12))) for _ in range(5000))]
+    with open(tokenizer(name), encoding="utf-8") as file:
+        tool = token_ids.Encoder(file.read(), "<u4")
+    for _ in range(2):  # the second time, all stretches are known
+        got = tool.encode(pa.array(made), 7).to_pylist()
+        assert got == [encoded(name, text, 7).tobytes() for text in made]
+
+
 @pytest.mark.parametrize("score", ["norm", "dot"])
 def test_best_fit_keeps_all_capacities(score):
     counts = {n: 1 + n % 7 for n in range(1, 77, 3)}
