@@ -8,6 +8,7 @@ domain match the targets; the solver takes projected gradient steps.
 
 from __future__ import annotations
 
+import warnings
 from math import log
 
 from pyspark.sql import Column, DataFrame
@@ -26,8 +27,8 @@ def learn_domains(labelled: DataFrame, *, domain: str, text: str = "text", doc_i
     """Domains, the log-odds of telling words for each, and each domain's constant.
 
     About ``max_documents`` labelled rows are used, chosen by a hash of their id;
-    rows without a label are not. The words are those whose share of documents
-    differs most between a domain and the rest.
+    rows without a label are not. The words are the ``words_per_domain`` whose share
+    of documents differs most between a domain and the rest.
     """
     rows = labelled.where(F.col(domain).isNotNull())
     share = min(1.0, max_documents / max(1, rows.count()))
@@ -60,7 +61,7 @@ def with_memberships(docs: DataFrame, model: tuple[list[str], dict[str, list[flo
     soft = let(scores, lambda s: F.transform(s, lambda x: F.exp(x - F.array_max(s))))
     shares = let(soft, lambda s: let(F.aggregate(s, F.lit(0.0), lambda a, b: a + b),
                                      lambda total: F.transform(s, lambda x: F.round(x / total, 3))))
-    return docs.withColumns({"_domains": shares, "_tokens": F.size(F.split(F.trim(F.coalesce(F.col(text), F.lit(""))), "\\s+")).cast("double")})
+    return docs.withColumns({"_domains": shares, "_tokens": F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit("\\S+")).cast("double")})
 
 
 def fit_rates(memberships: DataFrame, names: list[str], targets: dict[str, float], *, min_rate: float = 0.0,
@@ -70,7 +71,8 @@ def fit_rates(memberships: DataFrame, names: list[str], targets: dict[str, float
     The error of each domain is relative to the tokens it has, which makes steps of
     length one stable. Documents with equal memberships get equal rates, so the
     solver works on one row for each distinct membership. Domains without a target
-    or without tokens are left as they are.
+    or without tokens are left as they are. If ``max_steps`` do not bring every domain
+    within ``tolerance`` of its target, a warning tells how far off they are.
     """
     if not names:
         return []
@@ -87,9 +89,12 @@ def fit_rates(memberships: DataFrame, names: list[str], targets: dict[str, float
     goal = {k: total_tokens * w / weight for k, w in wanted.items()}
     steps: list[list[float]] = []
     now = have
-    while len(steps) < max_steps and max(abs(now[k] - goal[k]) / goal[k] for k in goal) > tolerance:
+    gap = lambda: max(abs(now[k] - goal[k]) / goal[k] for k in goal)
+    while len(steps) < max_steps and gap() > tolerance:
         steps.append([(now[k] - goal[k]) / have[k] if k in goal else 0.0 for k in dims])
         now = [float(x or 0) for x in groups.agg(*expected(rate_after(steps, min_rate))).first()]
+    if gap() > tolerance:
+        warnings.warn(f"after {len(steps)} steps a domain is still {gap():.1%} off its target", stacklevel=2)
     return steps
 
 

@@ -81,7 +81,7 @@ def fit_sentences(bags: pd.DataFrame, size: int, rounds: int = 300, rate: float
     return weights
 
 
-def learn(docs: DataFrame, labels: DataFrame, *, max_documents: int = 10_000, max_features: int = 4096,
+def learn(docs: DataFrame, labels: DataFrame, *, max_documents: int = 10_000,
           min_evidence: float = 12.0) -> tuple[dict[str, float], float]:
     """Weights of features and the constant of the sentence model.
 
@@ -107,7 +107,7 @@ def learn(docs: DataFrame, labels: DataFrame, *, max_documents: int = 10_000, ma
     evidence = 2 * (part(F.col("toxic"), base) + part(F.col("clean"), 1 - base))
     leaning = (F.col("toxic") >= 3) & (F.col("toxic") / (F.col("toxic") + F.col("clean")) > 2 * base)
     names = [r[0] for r in counts.where(leaning).select("feature", evidence.alias("g")).where(F.col("g") >= min_evidence)
-             .orderBy(F.desc("g"), "feature").limit(max_features).collect()]
+             .orderBy(F.desc("g"), "feature").collect()]  # words of at most max_documents texts
     number = {name: k for k, name in enumerate(names)}
 
     def bags(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -292,6 +292,15 @@ def test_mixing_reaches_the_targets(spark):
     assert mixed.columns == df.columns and {r["doc_id"] for r in mixed.collect()} == set(range(401))
 
 
+def test_mixing_counts_words_and_tells_of_missed_targets(spark):
+    df = spark.createDataFrame([(0, None, "en"), (1, "", "en"), (2, "\n one\t two ", "en"), (3, "eins zwei drei", "de")],
+                               "doc_id long, text string, lang string")
+    got = {r["doc_id"]: r["tokens"] for r in mixing.mixing_rates(df, df, {"en": 1.0}, domain="lang").collect()}
+    assert got == {0: 0, 1: 0, 2: 2, 3: 3}
+    with pytest.warns(UserWarning, match="off its target"):  # fewer tokens than one use of each document has
+        mixing.mixing_rates(df, df, {"en": 0.5, "de": 0.5}, domain="lang", min_rate=1.0, total_tokens=2.0)
+
+
 def test_repeated_rows_and_rows_without_an_id(spark, texts):
     rows = [(k, t, "en") for k, t in enumerate(texts)] * 2 + [(None, t, None) for t in texts]
     df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
