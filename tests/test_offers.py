@@ -141,6 +141,14 @@ def test_approximate_counts_keep_their_bounds_with_skewed_chunks(spark):
     assert {x for x, f in exact.items() if f >= support * n} <= got.keys() <= {x for x, f in exact.items() if f >= (support - eps) * n}
 
 
+def test_approximate_counts_do_not_search_rare_long_baskets(spark):
+    # 45 equal baskets share 2^40 itemsets, all of them too rare to be listed.
+    rows = [(k, [1, 2]) for k in range(3955)] + [(k, list(range(100, 140))) for k in range(3955, 4000)]
+    baskets = spark.createDataFrame(rows, "basket_id long, items array<int>")
+    found = mining.approx_itemsets(baskets, min_support=0.1, eps=0.01).collect()
+    assert {tuple(r["itemset"]): r["est_freq"] for r in found} == {(1,): 3955, (2,): 3955, (1, 2): 3955}
+
+
 def test_channels_are_mined_with_every_receipt_that_names_them(spark, lines, feed, tmp_path):
     lines.selectExpr("*", "1 AS store_id").write.parquet(str(tmp_path / "receipt_lines.parquet"))
     got = {(r["channel"], tuple(r["itemset"])): r["freq"] for r in receipts.store_itemsets_by_channel(spark, str(tmp_path)).collect()}
