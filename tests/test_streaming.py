@@ -55,6 +55,8 @@ def test_receipt_streams_drop_copies_and_late_lines(spark, scratch):
     pattern = os.path.join(src, "*")
     jobs.await_all(jobs.item_frequency_stream(spark, pattern, schema, out, os.path.join(ck, "f")))
     jobs.await_all(jobs.item_frequency_stream(spark, pattern, schema, out, os.path.join(ck, "f")))
+    kept = [name for _, _, names in os.walk(os.path.join(ck, "f", "state")) for name in names]
+    assert kept and not any(name.endswith(".delta") for name in kept)  # on disk, not in the memory of executors
     freqs = {r["product_id"]: (r["lines"], r["receipts"]) for r in jobs.item_frequencies_from(spark, out).collect()}
     assert freqs == {10: (2, 2), 11: (1, 1), 12: (1, 1)}
     jobs.await_all(jobs.receipt_basket_stream(spark, pattern, schema, out, os.path.join(ck, "b")))
