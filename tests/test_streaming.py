@@ -107,3 +107,10 @@ def test_weekly_pairs_are_corrected_when_receipts_change(spark, scratch):
         assert {tuple(map(str, r)) for r in changes.weekly_pairs_from(spark, out).collect()} == want and want
     support = {tuple(r["itemset"]): r["freq"] for r in changes.candidate_support_from(spark, out, candidates).collect()}
     assert support == {(10, 12): 2, (10, 11, 12): 1, (5,): 0}
+
+
+def test_changed_receipts_are_found_without_a_python_call_for_each(spark):
+    lines = spark.createDataFrame([(1, 5, 10), (1, 3, None), (1, 7, 9), (2, 4, None)], "receipt_id long, at long, product_id long")
+    found = changes._changes(lines)
+    assert sorted(map(tuple, found.collect())) == [(None, [], 3, [9, 10]), (None, [], 4, [])]
+    assert "Python" not in found._jdf.queryExecution().toString() and "Pandas" not in found._jdf.queryExecution().toString()
