@@ -198,7 +198,7 @@ def receipt_itemsets(spark: SparkSession, tables_dir: str, *, min_support: float
 
 def approx_frequent_itemsets(spark: SparkSession, tables_dir: str, *, min_support: float = 0.01,
                              eps: float = 0.001) -> DataFrame:
-    """Frequent receipt itemsets with counts at most ``eps * N`` too low, from one pass over chunks."""
+    """Frequent receipt itemsets with counts at most ``eps * N`` too low, from chunks mined on their own."""
     return mining.approx_itemsets(_baskets(spark, tables_dir), min_support=min_support, eps=eps)
 
 
@@ -356,7 +356,8 @@ def line_quality(lines: DataFrame, catalog: DataFrame, *, late_hours: int = 24)
         F.when(late, F.lit("late")))
     simple = (tagged.select("receipt_id", F.explode(F.filter(flags, lambda k: k.isNotNull())).alias("kind"))
               .withColumn("n", F.lit(1).cast("long")))
-    repeats = (lines.groupBy(*lines.columns).count().where(F.col("count") > 1)
+    # Dealt by key first: hardly any line repeats, so counting before the shuffle would hold a whole input split in memory.
+    repeats = (lines.repartition(*lines.columns).groupBy(*lines.columns).count().where(F.col("count") > 1)
                .select("receipt_id", F.lit("repeat").alias("kind"), (F.col("count") - 1).alias("n")))
     per_kind = (simple.unionByName(repeats).groupBy("kind")
                 .agg(F.sum("n").alias("lines"), F.countDistinct("receipt_id").alias("receipts")))

@@ -31,3 +31,11 @@ def test_candidate_count_has_no_nested_loop(spark, monkeypatch):
     assert "Join" in text and "NestedLoop" not in text and "Cartesian" not in text
     assert {tuple(r["itemset"]): r["freq"] for r in counting.collect()} == \
         {tuple(r["itemset"]): r["freq"] for r in C.count_support(baskets, cands, min_count=1).collect()}
+
+
+def test_repeated_lines_are_dealt_before_they_are_counted(spark):
+    lines = spark.createDataFrame([(1, 10, 1), (1, 10, 1), (1, 10, 1), (2, 11, 0)], "receipt_id long, product_id long, quantity int") \
+        .selectExpr("*", "timestamp'2014-01-01' AS ts", "timestamp'2014-01-01' AS loaded_at")
+    found = receipts.line_quality(lines, spark.createDataFrame([(10,)], "product_id long"))
+    assert {r["kind"]: (r["lines"], r["receipts"]) for r in found.collect() if r["lines"]} == {"repeat": (2, 1), "void": (1, 1), "unknown_product": (1, 1)}
+    assert "RepartitionByExpression" in found._jdf.queryExecution().toString()
