@@ -5,7 +5,8 @@ from itertools import combinations
 import pytest
 
 from basketry.operators import candidates as C
-from basketry.operators import condense, mining
+from basketry.operators import condense, mining, short_itemsets
+from basketry.operators.levelwise import compress
 from basketry.plans import basket_files
 from basketry.sources.basket_text import parse_word_baskets
 
@@ -214,3 +215,18 @@ def test_chunks_that_miss_an_itemset_are_counted_again(spark):
     df = spark.createDataFrame(rows, "basket_id long, items array<long>")
     for least in (3, 15, 16, 40):
         assert as_dict(mining.son(df, num_chunks=4, min_count=least)) == as_dict(mining.fp_growth(df, min_count=least))
+
+
+def test_short_itemsets_of_long_baskets(spark):
+    # Every basket has a stretch of neighbours out of 90 items; some are longer than a row that is counted pair by pair.
+    rows = [[(start * 7 + i) % 90 for i in range(12 if start % 3 else 60)] for start in range(60)]
+    df = baskets(spark, rows)
+    assert as_dict(mining.small_itemsets(df, min_count=15)) == brute_force(rows, 15, 3)
+
+
+def test_short_itemsets_store_no_row_for_each_pair(spark):
+    rows = [[*range(1000), 1000 + i] for i in range(6)]
+    weighted = compress(baskets(spark, rows))
+    codes = spark.createDataFrame([(i, i) for i in range(1000)], "item long, code int")
+    dealt = short_itemsets._deal(weighted, codes, 48)
+    assert dealt.count() == 48 and dealt.agg({"w": "max"}).first()[0] == 6
