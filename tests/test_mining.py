@@ -6,7 +6,7 @@ import pytest
 
 from basketry.operators import candidates as C
 from basketry.operators import condense, mining, short_itemsets
-from basketry.operators.levelwise import compress
+from basketry.operators.levelwise import Limits, _count_pairs, _few_items, compress, count_itemsets
 from basketry.plans import basket_files
 from basketry.sources.basket_text import parse_word_baskets
 
@@ -230,3 +230,13 @@ def test_short_itemsets_store_no_row_for_each_pair(spark):
     codes = spark.createDataFrame([(i, i) for i in range(1000)], "item long, code int")
     dealt = short_itemsets._deal(weighted, codes, 48)
     assert dealt.count() == 48 and dealt.agg({"w": "max"}).first()[0] == 6
+
+
+def test_pairs_of_few_items_are_added_up_before_the_shuffle(spark):
+    rows = [[i for i in range(12) if (n * 7 + i * i) % 5 < 3] for n in range(400)]
+    df = baskets(spark, rows).selectExpr("basket_id % 2 as half", "items", "1L as w").coalesce(1)
+    found = count_itemsets(None, Limits(30), group_cols=["half"], max_len=2, weighted=df).collect()
+    for half in (0, 1):
+        assert {tuple(r["itemset"]): r["freq"] for r in found if r["half"] == half} == brute_force(rows[half::2], 30, 2)
+    items = _few_items(spark.createDataFrame([([i], 1) for i in range(12)], "itemset array<long>, freq long"))
+    assert _count_pairs(df, items, ["half"]).count() <= 2 * 66
