@@ -15,18 +15,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from basketry.functions.itemsets import item_set
+from basketry.functions.itemsets import drop_one_subsets, item_set
 from basketry.functions.thresholds import support_count
 from basketry.operators.containment import count_holding
-from basketry.operators.levelwise import candidates_from
 from basketry.operators.mining import fp_growth
-from basketry.session import cut_lineage, materialize, release
+from basketry.session import cut_lineage, materialize, release, stored
 from basketry.sources.basket_text import parse_baskets, quarantine
 from basketry.streaming.jobs import _batch_path, _start, read_table_dir
 
 # With a lower count than this, almost every set of items that two baskets share is frequent. Such few
 # baskets are stored, and mined when the result is read.
 LEAST_COUNT = 5
+ITEMSETS_IN_TASK = 100_000
 
 
 def text_line_stream(spark: SparkSession, source_dir: str, max_files: int | None) -> DataFrame:
@@ -38,12 +38,25 @@ def text_line_stream(spark: SparkSession, source_dir: str, max_files: int | None
                                           F.col("value").alias("line"))
 
 
-def _all_candidates(frequent: DataFrame, longest: int) -> DataFrame:
-    """Itemsets of two or more items whose subsets with one item less are all frequent."""
-    found = candidates_from(frequent, 2)
-    for k in range(3, longest + 2):
-        found = found.unionByName(candidates_from(frequent, k))
-    return found
+def _all_candidates(frequent: DataFrame) -> DataFrame:
+    """Itemsets of two or more items whose subsets with one item less are all frequent, of every length at once."""
+    ends = frequent.select(F.slice("itemset", 1, F.size("itemset") - 1).alias("prefix"), F.element_at("itemset", -1).alias("last"))
+    joined = (ends.join(ends.select("prefix", F.col("last").alias("other")), "prefix").where(F.col("last") < F.col("other"))
+              .select(F.concat("prefix", F.array("last", "other")).alias("itemset")))
+    subsets = joined.select("itemset", F.explode(drop_one_subsets("itemset")).alias("sub"))
+    return (subsets.join(frequent.select(F.col("itemset").alias("sub")), "sub", "left_semi").groupBy("itemset").count()
+            .where(F.col("count") == F.size("itemset")).select("itemset"))
+
+
+def _together(itemsets: DataFrame) -> DataFrame:
+    """Stored itemsets in as few partitions as their number asks for.
+
+    Each task reports to the driver, however few rows it has, and a union has the partitions of all its parts.
+    """
+    found, n = stored(itemsets)
+    kept = cut_lineage(found.coalesce(1 + n // ITEMSETS_IN_TASK))[0]
+    release(found)
+    return kept
 
 
 def with_border(tracked: DataFrame, baskets: DataFrame, min_count: int) -> DataFrame:
@@ -53,15 +66,19 @@ def with_border(tracked: DataFrame, baskets: DataFrame, min_count: int) -> DataF
     only if something has to be counted.
     """
     while True:
-        frequent = materialize(tracked.where(F.col("freq") >= min_count))
-        longest = frequent.agg(F.max(F.size("itemset"))).first()[0] or 0
-        wanted = materialize(_all_candidates(frequent.select("itemset"), longest))
+        frequent = materialize(tracked.where(F.col("freq") >= min_count).select("itemset"))
+        wanted = _together(_all_candidates(frequent))
         new = materialize(wanted.join(tracked, "itemset", "left_anti"))
-        if new.isEmpty():
+        grown = False
+        if not new.isEmpty():
+            counted = _together(new.join(count_holding(baskets, new), "itemset", "left")
+                                .select("itemset", F.coalesce("freq", F.lit(0)).cast("long").alias("freq")))
+            grown = not counted.where(F.col("freq") >= min_count).isEmpty()
+            tracked = tracked.unionByName(counted)
+        if not grown:  # then there are no further candidates
             singles = tracked.where(F.size("itemset") == 1)
-            return cut_lineage(singles.unionByName(tracked.join(wanted, "itemset", "left_semi")))[0]
-        counted = new.join(count_holding(baskets, new), "itemset", "left").select("itemset", F.coalesce("freq", F.lit(0)).cast("long").alias("freq"))
-        tracked = cut_lineage(tracked.unionByName(counted))[0]
+            return _together(singles.unionByName(tracked.join(wanted, "itemset", "left_semi")))
+        tracked = _together(tracked)
         release(frequent, wanted, new)
 
 
@@ -104,7 +121,7 @@ def itemset_stream(spark: SparkSession, source_dir: str, output_dir: str, checkp
             longer = count_holding(new, old.where(F.size("itemset") > 1))
             tracked = (old.unionByName(_item_counts(new)).unionByName(longer)
                        .groupBy("itemset").agg(F.sum("freq").alias("freq")))
-        tracked = with_border(cut_lineage(tracked)[0], every, least)
+        tracked = with_border(_together(tracked), every, least)
         tracked.write.mode("overwrite").parquet(_batch_path(at("itemsets"), batch_id))
         tracked.unpersist()
 

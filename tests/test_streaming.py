@@ -86,6 +86,15 @@ def test_itemsets_follow_new_files_and_restarts(spark, scratch):
         == sorted((f"day{k}.dat", *why) for k in range(3) for why in (("blank", ""), ("bad_token", "7b")))
 
 
+def test_counted_itemsets_stay_in_few_partitions(spark):
+    rows = [[1, 2, 3]] * 6 + [[1, 2], [2, 4], [3, 4]]
+    baskets = spark.createDataFrame([(r,) for r in rows], "items array<long>").repartition(4)
+    counted = itemsets.with_border(itemsets._item_counts(baskets), baskets, 5)
+    assert {tuple(r["itemset"]): r["freq"] for r in counted.collect()} \
+        == {(1,): 7, (2,): 8, (3,): 7, (4,): 2, (1, 2): 7, (1, 3): 6, (2, 3): 6, (1, 2, 3): 6}
+    assert counted.rdd.getNumPartitions() == 1  # each further one is a task for every later step
+
+
 def test_weekly_pairs_are_corrected_when_receipts_change(spark, scratch):
     src, out, ck = (os.path.join(scratch, d) for d in ("src", "out", "ck"))
     schema = spark.createDataFrame([], RECEIPT_SCHEMA).schema
