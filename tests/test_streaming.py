@@ -123,3 +123,13 @@ def test_changed_receipts_are_found_without_a_python_call_for_each(spark):
     found = changes._changes(lines)
     assert sorted(map(tuple, found.collect())) == [(None, [], 3, [9, 10]), (None, [], 4, [])]
     assert "Python" not in found._jdf.queryExecution().toString() and "Pandas" not in found._jdf.queryExecution().toString()
+
+
+def test_newest_baskets_are_sorted_in_bounded_parts(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "UPDATES_PER_TASK", 10)
+    for version in (0, 1):
+        (spark.range(100 - 50 * version).selectExpr("id AS basket_id", f"array(id, {version + 1000}L) AS items", f"{version} AS version")
+         .write.parquet(os.path.join(scratch, "updates", f"batch_id={version}")))
+    found = jobs.baskets_from(spark, scratch)
+    assert found.rdd.getNumPartitions() == 15
+    assert {r["basket_id"]: r["items"] for r in found.collect()} == {i: [i, 1001 if i < 50 else 1000] for i in range(100)}
