@@ -1,12 +1,15 @@
 """Golden and property tests of the miners on small hand-made baskets."""
 
+import random
 from itertools import combinations
 
 import pytest
 
 from basketry.operators import candidates as C
 from basketry.operators import condense, mining, short_itemsets
+from basketry.operators.bit_columns import few_item_patterns
 from basketry.operators.levelwise import Limits, _count_pairs, _few_items, compress, count_itemsets
+from basketry.operators.patterns import frequent_patterns
 from basketry.plans import basket_files
 from basketry.sources.basket_text import parse_word_baskets
 
@@ -240,3 +243,23 @@ def test_pairs_of_few_items_are_added_up_before_the_shuffle(spark):
         assert {tuple(r["itemset"]): r["freq"] for r in found if r["half"] == half} == brute_force(rows[half::2], 30, 2)
     items = _few_items(spark.createDataFrame([([i], 1) for i in range(12)], "itemset array<long>, freq long"))
     assert _count_pairs(df, items, ["half"]).count() <= 2 * 66
+
+
+def test_few_items_are_counted_on_bits_in_every_group(spark):
+    rng = random.Random(5)
+    rows = [(i % 3, [x for x in range(6) if rng.random() < 0.6]) for i in range(400)] + [(1, None), (None, [0, 5])]
+    baskets = spark.createDataFrame(rows, "chunk_id int, items array<int>").repartition(5)
+    wanted = {(r["chunk_id"], tuple(r["itemset"]), r["freq"]) for r in frequent_patterns(baskets, 30, group="chunk_id").collect()}
+    found = few_item_patterns(baskets, 30, group="chunk_id", num_items=6).collect()
+    assert len(found) == len(wanted) and {(r["chunk_id"], tuple(r["itemset"]), r["freq"]) for r in found} == wanted
+    assert few_item_patterns(baskets, 500, group="chunk_id", num_items=6).isEmpty()
+    assert few_item_patterns(baskets, 30, group="chunk_id", num_items=65) is None
+
+
+def test_son_needs_no_prefix_trees_for_few_items(spark, monkeypatch):
+    rng = random.Random(6)
+    baskets = spark.createDataFrame([(i, [x for x in "abcdef" if rng.random() < 0.7]) for i in range(300)], "basket_id long, items array<string>")
+    wanted = {(tuple(r["itemset"]), r["freq"]) for r in mining.fp_growth(baskets, min_support=0.3).collect()}
+    monkeypatch.setattr(C, "frequent_patterns", None)
+    found = mining.son(baskets, num_chunks=4, min_support=0.3).collect()
+    assert {(tuple(r["itemset"]), r["freq"]) for r in found} == wanted and len(found) == len(wanted)
